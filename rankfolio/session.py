@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "rankfolio", shuffl
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     }
     if shuffle_partitions:

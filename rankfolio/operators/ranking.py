@@ -1,12 +1,13 @@
 """Exact cross-sectional ranks and percentile-band membership.
 
-Ranking each period in one task would put a whole cross-section (every
-asset that month) into a single sort. Instead each period is split into
-value ranges at approximate quantiles of the sort key; every range is ranked
-in its own task, and a small per-(period, range) count table supplies the
-offsets that turn local row numbers into exact global ranks. The quantiles
-only decide where work is split, never which asset gets which rank, so the
-result is exact.
+Ranking each period inside one window task would put a whole cross-section
+(every asset that period, or every tied value) into a single sort. Instead
+the candidates are range-partitioned and sorted on the full key
+(period, sort key, tiebreak): Spark samples the key to place partition
+bounds, so a hot period or a large block of ties is split over many tasks.
+Each row's partition id and position are stamped as it is written to the
+checkpoint folder; that position plus a small per-(period, partition)
+count table gives its exact rank in the period.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfolio.sinks import lineage_cut
+
 RANK_DECIMALS = 10
-DEFAULT_SPLITS = 8
 
 
 def sort_key(value: Column, descending: bool = False) -> Column:
@@ -30,35 +32,32 @@ def sort_key(value: Column, descending: bool = False) -> Column:
     return (F.lit(0.0) - rounded) if descending else (rounded + F.lit(0.0))
 
 
-def rank_within(df: DataFrame, group: str, key: Column, tiebreak: str, splits: int = DEFAULT_SPLITS) -> DataFrame:
+def rank_within(df: DataFrame, group: str, key: Column, tiebreak: str, partitions: int | None = None) -> DataFrame:
     """Adds ``rank`` (0-based, ascending ``key``, NULL keys last, ties by ``tiebreak``) and ``n``.
 
-    ``n`` counts every row of the group, NULL keys included. With
-    ``splits`` > 1 each group is ranked in up to ``splits + 1`` independent
-    tasks (see module docstring). The broadcast tables hold one row per group
-    and range, so their size is bounded by the calendar, not the data.
+    ``n`` counts every row of the group, NULL keys included. (group,
+    tiebreak) must identify a row, which makes the order total and the ranks
+    deterministic. Partition id and position are stamped while the sorted
+    partitions are written, so a retried task reproduces them exactly. The
+    count table has at most one row per partition plus one per group, so it
+    is broadcast.
     """
+    order = [F.col(group).asc(), F.col("_k").asc_nulls_last(), F.col(tiebreak).asc()]
     keyed = df.withColumn("_k", key)
-    if splits <= 1:
-        w = Window.partitionBy(group).orderBy(F.col("_k").asc_nulls_last(), F.col(tiebreak).asc())
-        return (keyed.withColumn("rank", F.row_number().over(w) - 1)
-                     .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(group)))
-                     .drop("_k"))
-    probs = [i / splits for i in range(1, splits)]
-    bounds = keyed.groupBy(group).agg(F.percentile_approx("_k", probs, 1000).alias("_bounds"))
-    bucket = F.when(F.col("_k").isNull(), F.lit(splits)).otherwise(
-        F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), lambda b: b < F.col("_k"))))
-    bucketed = keyed.join(F.broadcast(bounds), group).withColumn("_b", bucket).drop("_bounds")
-    counts = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    wg = Window.partitionBy(group).orderBy("_b")
-    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    stamped = (ranged.sortWithinPartitions(*order)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .withColumn("_row", F.monotonically_increasing_id()))
+    placed = lineage_cut(stamped, "ranked")
+    counts = placed.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_row").alias("_first"))
+    w = Window.partitionBy(group).orderBy("_pid")
+    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                                     F.lit(0)))
                      .withColumn("n", F.sum("_c").over(Window.partitionBy(group)))
                      .drop("_c"))
-    ranked = bucketed.join(F.broadcast(offsets), [group, "_b"])
-    w = Window.partitionBy(group, "_b").orderBy(F.col("_k").asc_nulls_last(), F.col(tiebreak).asc())
-    return (ranked.withColumn("rank", F.col("_off") + F.row_number().over(w) - 1)
-                  .drop("_k", "_b", "_off"))
+    ranked = placed.join(F.broadcast(offsets), [group, "_pid"])
+    return (ranked.withColumn("rank", F.col("_off") + F.col("_row") - F.col("_first"))
+                  .drop("_k", "_pid", "_row", "_first", "_off"))
 
 
 @dataclass(frozen=True)

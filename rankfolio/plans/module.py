@@ -32,6 +32,7 @@ from rankfolio.operators.portfolio import (
 from rankfolio.operators.ranking import DECILES, band_members, rank_within, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import current_momentum
+from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
 
 
@@ -89,7 +90,7 @@ class ModuleParams:
     window: int = 12
     skip: int = 1
     freq: Frequency = MONTHLY
-    rank_splits: int = 8
+    rank_partitions: int | None = None
 
     def with_(self, **kw) -> "ModuleParams":
         return replace(self, **kw)
@@ -114,7 +115,7 @@ class ModuleBacktest:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return calendar(self.sums, "_idx", self.p.freq.step).withColumn(
+        return calendar(self.panel, "_idx", self.p.freq.step).withColumn(
             self.period_name, self.p.freq.label(F.col("_idx")))
 
     @cached_property
@@ -123,6 +124,8 @@ class ModuleBacktest:
 
         The grid is generated per ticker from the calendar bounds (scalar
         subqueries over the small per-period table), then matched to the sums.
+        Signal, ranking and portfolio returns all read it, so it is
+        materialised once in the checkpoint folder.
         """
         lo = self.sums.agg(F.min("_idx")).scalar()
         hi = self.sums.agg(F.max("_idx")).scalar()
@@ -130,7 +133,7 @@ class ModuleBacktest:
         grid = tickers.select("ticker", F.explode(F.sequence(lo, hi, F.lit(self.p.freq.step))).alias("_idx"))
         dense = grid.join(self.sums, ["ticker", "_idx"], "left").withColumn(
             "log_return", F.coalesce(F.col("log_return"), F.lit(0.0)))
-        return dense.withColumn(self.period_name, self.p.freq.label(F.col("_idx")))
+        return lineage_cut(dense.withColumn(self.period_name, self.p.freq.label(F.col("_idx"))), "dense_panel")
 
     @cached_property
     def signal(self) -> DataFrame:
@@ -140,12 +143,12 @@ class ModuleBacktest:
     @cached_property
     def ranked_signal(self) -> DataFrame:
         cands = self.signal.where(F.col("signal").isNotNull())
-        return rank_within(cands, "_idx", sort_key(F.col("signal"), descending=True), "ticker", self.p.rank_splits)
+        return rank_within(cands, "_idx", sort_key(F.col("signal"), descending=True), "ticker", self.p.rank_partitions)
 
     @cached_property
     def ranked_return(self) -> DataFrame:
         return rank_within(self.panel, "_idx", sort_key(F.col("log_return"), descending=True), "ticker",
-                           self.p.rank_splits)
+                           self.p.rank_partitions)
 
     def _weights(self, ranked: DataFrame, bands, reversal: bool) -> DataFrame:
         members = band_members(ranked, bands or self.p.bands, widen=False, at_least_one_divisor=reversal)

@@ -33,6 +33,7 @@ from rankfolio.operators.portfolio import (
 from rankfolio.operators.ranking import DECILES, band_members, rank_within, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import carried_forward, lagged_momentum
+from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
 
 PERFORMANCE_COLUMNS = ["lo", "hi", "month", "portfolio_simple_return", "portfolio_log_return",
@@ -54,7 +55,7 @@ class NotebookParams:
     clip_log_return: float | None = None
     missing_return_penalty: bool = False
     loss_floor: float | None = None
-    rank_splits: int = 8
+    rank_partitions: int | None = None
     extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "NotebookParams":
@@ -97,7 +98,9 @@ class NotebookBacktest:
         Missing months are absent or NULL, never 0. After each month with
         data up to ``price_fill_periods`` empty months are inserted, so the
         last price can be carried forward into them; no month past the last
-        calendar month is created.
+        calendar month is created. The panel feeds the signal, the gates and
+        the portfolio returns, so it is materialised once in the
+        checkpoint folder instead of being recomputed from the daily file by each.
         """
         stop = self.monthly.agg(F.max("m")).scalar()
         filled = fill_gaps(self.monthly, ["asset_id"], "m", 1, {}, max_fill=self.p.price_fill_periods, stop=stop)
@@ -106,12 +109,14 @@ class NotebookBacktest:
                  .withColumn("month_price", carried_forward("asset_id", "m", "_last_price", self.p.price_fill_periods))
                  .withColumn("first_listed", F.min("_first").over(Window.partitionBy("asset_id")))
                  .where(F.col("log_return").isNotNull() | F.col("month_price").isNotNull()))
-        return panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
-                            "log_return", "month_price", "first_listed")
+        panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
+                             "log_return", "month_price", "first_listed")
+        return lineage_cut(panel, "monthly_panel")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return calendar(self.monthly, "m", 1).withColumn("month", month_end_from_index(F.col("m")))
+        """Every month from the first to the last month with data (the panel spans exactly that)."""
+        return calendar(self.panel, "m", 1).withColumn("month", month_end_from_index(F.col("m")))
 
     @cached_property
     def signal(self) -> DataFrame:
@@ -127,7 +132,7 @@ class NotebookBacktest:
               & F.col("month_price").isNotNull()
               & (F.col("month_price") >= F.lit(float(p.min_include_price))))
         cands = self.signal.where(ok)
-        return rank_within(cands, "month", sort_key(F.col("signal")), "asset_id", p.rank_splits)
+        return rank_within(cands, "month", sort_key(F.col("signal")), "asset_id", p.rank_partitions)
 
     def weights(self, bands: Sequence | None = None) -> DataFrame:
         """Band weights per formation month: lo, hi, month, asset_id, weight, n_eligible."""

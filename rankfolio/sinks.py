@@ -9,6 +9,7 @@ overwrites files the plan is still reading.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +77,17 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str], partition_by:
     return new_rows.count()
 
 
-def lineage_cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+def lineage_cut(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before overwriting a table the plan reads from, and before reusing a
-    result several times. Never a machine-local checkpoint: executors can be
-    lost at any time.
+    Used before overwriting a table the plan reads from, and where one
+    intermediate result feeds several branches. The plan runs once (a
+    reliable ``checkpoint()`` would run it twice unless cached), the files
+    live where every executor can reach them, and the returned DataFrame
+    has no lineage back to the inputs. Never a machine-local checkpoint:
+    executors can be lost at any time.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

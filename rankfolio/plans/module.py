@@ -36,16 +36,21 @@ from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
 
 
-def daily_bars(price_bars: DataFrame) -> DataFrame:
+def daily_bars(price_bars: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Daily bars with their price, one per (ticker, timestamp): earliest fetch, then lowest chunk.
 
     The price is the adjusted close, except for bars of a fetch chunk that
     carries no adjusted close at all, which fall back to the close. Minute
     bars are dropped at the scan. The single shuffle is by ticker (daily
     bars per ticker are bounded by the calendar); the chunk flag, the
-    de-duplication and the return window all reuse it.
+    de-duplication and the return window all reuse it. ``keep`` limits the
+    carried columns (the winner is picked from a struct of them, which the
+    optimizer cannot prune afterwards).
     """
-    d = price_bars.where(F.col("bar_interval") == "1d").repartition("ticker")
+    d = price_bars.where(F.col("bar_interval") == "1d")
+    if keep is not None:
+        d = d.select(*dict.fromkeys(["ticker", "date", "fetched_at", "chunk", "close", "adj_close", *keep]))
+    d = d.repartition("ticker")
     chunk_has_adj = F.max(F.col("adj_close").isNotNull()).over(Window.partitionBy("ticker", "fetched_at", "chunk"))
     priced = d.withColumn("price", F.when(chunk_has_adj, F.col("adj_close")).otherwise(F.col("close")))
     return first_per_key(priced, ["ticker", "date"], ["fetched_at", "chunk"])
@@ -53,7 +58,7 @@ def daily_bars(price_bars: DataFrame) -> DataFrame:
 
 def bar_daily_returns(price_bars: DataFrame) -> DataFrame:
     """Simple and log return against the ticker's previous kept bar; no padding over NULLs."""
-    bars = daily_bars(price_bars).select("ticker", "date", "price")
+    bars = daily_bars(price_bars, keep=[]).select("ticker", "date", "price")
     prev = F.lag("price").over(Window.partitionBy("ticker").orderBy("date"))
     simple, log = price_ratio_returns(F.col("price"), prev)
     return bars.select("ticker", "date", "price", simple.alias("daily_return"), log.alias("log_return"))

@@ -76,12 +76,3 @@ WEEKLY = Frequency("weekly", lambda d: day_index(week_end_sunday(d)), date_from_
 
 FREQUENCIES = {f.name: f for f in (MONTHLY, QUARTERLY, YEARLY, WEEKLY)}
 
-
-def semiannual_index(d: Column, first_month_index: Column) -> Column:
-    """Six-month bins anchored on a series' first month, not calendar halves.
-
-    A date in month m belongs to the bin ending at month m0 + 6 * ceil((m - m0) / 6),
-    m0 being the month of the series' first observation.
-    """
-    m = month_index(d)
-    return first_month_index + F.ceil((m - first_month_index) / 6) * 6

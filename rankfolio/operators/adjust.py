@@ -1,10 +1,12 @@
 """Delisting-adjusted daily returns from the vendor daily file.
 
-The plan shuffles the daily file once, by ``asset_id``: de-duplication,
-the delisting lookup, the name-interval join and every later per-asset
-window or monthly aggregate reuse that partitioning. An asset's rows are
-bounded by the trading calendar (about 250 a year), so no asset can grow
-into a hot partition.
+The daily file is shuffled once, on (asset_id, date), by an aggregate that
+collapses exact copies on the map side: however many copies of a row
+arrive, each map task forwards one. The delisting lookup joins on the same
+keys and so reuses that partitioning. Monthly aggregates downstream combine
+partially before their own (much smaller) shuffle. After de-duplication an
+asset's rows are bounded by the trading calendar (about 250 a year), so the
+per-asset name join cannot meet a hot partition either.
 """
 
 from __future__ import annotations
@@ -20,31 +22,36 @@ MAIN_EXCHANGES = (1, 2, 3)
 DELISTING_COLUMNS = ("dlret", "dlretx", "dlstcd", "dlprc")
 
 
+def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Exact distinct rows, shuffled on ``key`` only.
+
+    The other columns are gathered into a set per key; ``collect_set``
+    aggregates partially, so copies collapse before the shuffle. Rows that
+    share a key but differ elsewhere all survive.
+    """
+    rest = [c for c in df.columns if c not in key]
+    grouped = df.groupBy(*key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return grouped.select(*key, F.explode("_rows").alias("_r")).select(
+        *key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
 def main_exchange_rows(daily: DataFrame, start: str | dt.date = "1950-01-01") -> DataFrame:
     """Rows listed on the three main exchanges from ``start`` on, each exact repeat once.
 
-    Both predicates reach the Parquet scan; the repartition by ``asset_id``
-    is the single shuffle the downstream per-asset work shares.
+    Both predicates reach the Parquet scan.
     """
     kept = daily.where(F.col("exchange_code").isin(*MAIN_EXCHANGES) & (F.col("date") >= F.lit(start).cast("date")))
-    return kept.repartition("asset_id").dropDuplicates()
+    return distinct_by_key(kept, ["asset_id", "date"])
 
 
 def attach_delistings(daily: DataFrame, delistings: DataFrame) -> DataFrame:
     """Delisting columns from the record with the same asset and exactly that date.
 
-    Records are gathered per asset (a handful at most) and joined on
-    ``asset_id`` alone, so the join reuses the daily rows' partitioning; the
-    date match is then a lookup inside the small per-asset array. Records
-    whose date matches no daily row vanish.
+    A left equi-join on (asset_id, date), the keys the daily rows are
+    already partitioned on; records whose date matches no daily row vanish.
     """
-    per_asset = (delistings.dropDuplicates()
-                 .groupBy("asset_id")
-                 .agg(F.collect_list(F.struct("date", *DELISTING_COLUMNS)).alias("_dl")))
-    joined = daily.join(per_asset, "asset_id", "left")
-    match = F.filter(F.coalesce(F.col("_dl"), F.array()), lambda r: r["date"] == F.col("date"))
-    hit = F.get(match, 0)
-    return joined.select(*daily.columns, *[hit[c].alias(c) for c in DELISTING_COLUMNS])
+    dl = delistings.dropDuplicates().select("asset_id", "date", *DELISTING_COLUMNS)
+    return daily.join(dl, ["asset_id", "date"], "left").select(*daily.columns, *DELISTING_COLUMNS)
 
 
 def with_adjusted_returns(df: DataFrame) -> DataFrame:
@@ -67,8 +74,9 @@ def point_in_time_names(df: DataFrame, names: DataFrame) -> DataFrame:
     """Left interval join: the ticker and name valid on each row's date.
 
     Both bounds are inclusive. No interval gives NULL names; overlapping
-    intervals give one row each. ``asset_id`` is the equi-key, the date range
-    a residual condition, so Spark keeps the asset partitioning.
+    intervals give one row each. ``asset_id`` is the equi-key and the date
+    range a residual condition, so this is a sort-merge (or, for a small
+    name table, broadcast) join, never a nested loop.
     """
     n = names.dropDuplicates().alias("n")
     d = df.alias("d")

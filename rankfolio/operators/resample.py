@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import Frequency, semiannual_index
+from rankfolio.functions.periods import Frequency
 
 
 def fill_gaps(df: DataFrame, key: Sequence[str], idx: str, step: int, fill: dict[str, Column | None],
@@ -65,11 +65,17 @@ def period_sums(daily: DataFrame, key: str, date_col: str, value_col: str, freq:
 
 
 def semiannual_sums(daily: DataFrame, key: str, date_col: str, value_col: str) -> DataFrame:
-    """Six-month sums, bins anchored on each key's first month (not calendar halves)."""
+    """Six-month sums, bins anchored on each key's first month (not calendar halves).
+
+    Bins are unions of whole months, so daily rows are first summed per
+    month (partial aggregation), and only the small monthly table is
+    windowed per key to find its anchor month.
+    """
     from rankfolio.functions.periods import month_end_from_index, month_index
 
-    m0 = F.min(month_index(F.col(date_col))).over(Window.partitionBy(key))
-    binned = daily.withColumn("_idx", semiannual_index(F.col(date_col), m0))
+    monthly = daily.groupBy(key, month_index(F.col(date_col)).alias("_m")).agg(F.sum(value_col).alias(value_col))
+    m0 = F.min("_m").over(Window.partitionBy(key))
+    binned = monthly.withColumn("_idx", m0 + F.ceil((F.col("_m") - m0) / 6) * 6)
     summed = binned.groupBy(key, "_idx").agg(F.coalesce(F.sum(value_col), F.lit(0.0)).alias(value_col))
     filled = fill_gaps(summed, [key], "_idx", 6, {value_col: F.lit(0.0)})
     return filled.select(key, month_end_from_index(F.col("_idx")).alias("period_end"), value_col)

@@ -41,19 +41,21 @@ def daily_bars(price_bars: DataFrame, keep: Sequence[str] | None = None) -> Data
 
     The price is the adjusted close, except for bars of a fetch chunk that
     carries no adjusted close at all, which fall back to the close. Minute
-    bars are dropped at the scan. The single shuffle is by ticker (daily
-    bars per ticker are bounded by the calendar); the chunk flag, the
-    de-duplication and the return window all reuse it. ``keep`` limits the
-    carried columns (the winner is picked from a struct of them, which the
-    optimizer cannot prune afterwards).
+    bars are dropped at the scan. Both the chunk flag and the winning bar
+    are aggregates that combine on the map side, so repeated fetches and
+    exact copies collapse before any shuffle; only then are rows matched to
+    their chunk's flag. ``keep`` limits the carried columns (the winner is
+    picked from a struct of them, which the optimizer cannot prune later).
     """
     d = price_bars.where(F.col("bar_interval") == "1d")
     if keep is not None:
         d = d.select(*dict.fromkeys(["ticker", "date", "fetched_at", "chunk", "close", "adj_close", *keep]))
-    d = d.repartition("ticker")
-    chunk_has_adj = F.max(F.col("adj_close").isNotNull()).over(Window.partitionBy("ticker", "fetched_at", "chunk"))
-    priced = d.withColumn("price", F.when(chunk_has_adj, F.col("adj_close")).otherwise(F.col("close")))
-    return first_per_key(priced, ["ticker", "date"], ["fetched_at", "chunk"])
+    chunk = ["ticker", "fetched_at", "chunk"]
+    flags = d.groupBy(*chunk).agg(F.max(F.col("adj_close").isNotNull()).alias("_has_adj"))
+    kept = first_per_key(d, ["ticker", "date"], ["fetched_at", "chunk"])
+    priced = kept.join(flags, chunk).withColumn(
+        "price", F.when(F.col("_has_adj"), F.col("adj_close")).otherwise(F.col("close")))
+    return priced.drop("_has_adj")
 
 
 def bar_daily_returns(price_bars: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.operators import benchmark as bm
 from rankfolio.operators import metrics
+from rankfolio.operators.portfolio import net_weights
 from rankfolio.operators.ranking import EXTREME_BANDS
 from rankfolio.plans.adjusted import static_universe
 from rankfolio.plans.notebook import (
@@ -237,21 +238,49 @@ def long_short_scenarios(spark: SparkSession, landed_dir: str, scenarios=DEFAULT
                          params: NotebookParams = LONG_SHORT_PARAMS) -> DataFrame:
     """The long/short report for several (benchmark, short weight) settings, one row each.
 
-    All scenarios share one ranking of the eligible set; each book is a
-    different netting of the same two legs.
+    Scenarios are rows, not separate runs: every scenario's book is a
+    netting of the same two ranked legs, tagged with the scenario number as
+    its band key, so one join, one aggregate and one set of statistics
+    windows price all of them. Each scenario's benchmark series is tagged
+    the same way and aligned by (scenario, month).
     """
     bt = backtest(spark, landed_dir, params)
-    out = None
-    for name, kind, short_weight in scenarios:
+    lb, sb = sorted(map(float, long_band)), sorted(map(float, short_band))
+    legs = bt.weights([long_band, short_band])
+    long_leg = legs.where((F.col("lo") == lb[0]) & (F.col("hi") == lb[1]))
+    short_leg = legs.where((F.col("lo") == sb[0]) & (F.col("hi") == sb[1]))
+    tags = [(float(i), float(i)) for i in range(len(scenarios))]
+    books, benches = None, None
+    for i, (name, kind, short_weight) in enumerate(scenarios):
+        book = book_as_band(_net(long_leg, short_leg, long_weight, short_weight), i, i)
+        books = book if books is None else books.unionByName(book)
         if kind == "index":
             bench = index_benchmark_monthly(spark, landed_dir, name, params.time_start)
         else:
             bench = fund_benchmark_monthly(spark, landed_dir, name, params.time_start)
-        perf = long_short_performance(bt, long_band, short_band, long_weight, short_weight)
-        row = _report_row(perf, bench, long_band, short_band, long_weight, short_weight, 12, 0.0)
-        row = row.select(F.lit(name).alias("benchmark"), *row.columns)
-        out = row if out is None else out.unionByName(row)
-    return out
+        bench = bench.select(F.lit(float(i)).alias("lo"), F.lit(float(i)).alias("hi"), "month", "simple_return")
+        benches = bench if benches is None else benches.unionByName(bench)
+    perf = bt.performance(weights=books.select("lo", "hi", "month", "asset_id", "weight"), bands=tags)
+    aligned = perf.select(*KEY, "month", F.col("portfolio_simple_return").alias("strategy_return")).join(
+        F.broadcast(benches.withColumnRenamed("simple_return", "benchmark_return")), [*KEY, "month"]).where(
+        F.col("strategy_return").isNotNull() & F.col("benchmark_return").isNotNull())
+    ab = metrics.absolute_statistics(perf, KEY)
+    rel = metrics.relative_statistics(aligned, KEY)
+    settings = spark.createDataFrame(
+        [(float(i), name, lb[0], lb[1], sb[0], sb[1], float(long_weight), float(sw))
+         for i, (name, _, sw) in enumerate(scenarios)],
+        "lo double, benchmark string, long_lo double, long_hi double, short_lo double, short_hi double, "
+        "long_weight double, short_weight double")
+    out = ab.join(rel, KEY, "left").join(F.broadcast(settings), "lo")
+    return out.select(
+        "benchmark", "long_lo", "long_hi", "short_lo", "short_hi", "long_weight", "short_weight", "n_periods",
+        "annual_return", "annual_volatility", "sharpe", "max_drawdown",
+        F.coalesce("n_aligned", F.lit(0).cast("bigint")).alias("n_aligned"), "beta", "correlation",
+        "strategy_ann", "benchmark_ann", "alpha", "tracking_error", "information_ratio")
+
+
+def _net(long_leg: DataFrame, short_leg: DataFrame, long_weight: float, short_weight: float) -> DataFrame:
+    return net_weights([(long_leg, long_weight), (short_leg, short_weight)], ["month", "asset_id"])
 
 
 def approx_signal_breakpoints(spark: SparkSession, landed_dir: str, accuracy: int = 10000) -> DataFrame:

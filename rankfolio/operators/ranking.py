@@ -66,7 +66,6 @@ class Band:
 
     lo: float
     hi: float
-    multiplier: float = 1.0
 
     @staticmethod
     def of(pair: Sequence[float]) -> "Band":

@@ -12,7 +12,6 @@ iterations. Only the band series (bands x months) reach per-band windows.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Sequence
@@ -176,6 +175,3 @@ def backtest(spark: SparkSession, landed_dir: str, params: NotebookParams = Note
         daily = load_adjusted_daily(spark, landed_dir, params.research_start)
     return NotebookBacktest(daily, params)
 
-
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

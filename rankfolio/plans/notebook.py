@@ -41,7 +41,13 @@ PERFORMANCE_COLUMNS = ["lo", "hi", "month", "portfolio_simple_return", "portfoli
 
 @dataclass(frozen=True)
 class NotebookParams:
-    """Parameters of the notebook preset; defaults are the documented ones."""
+    """Parameters of the notebook preset; defaults are the documented ones.
+
+    By default an asset's listing age counts from its first date after
+    ``time_start``, so the age gate holds nothing for the first
+    ``investable_birth_periods`` months; ``birth_from_full_history`` counts
+    from its first date in the whole file instead.
+    """
 
     time_start: str = "1970-01-01"
     bands: tuple = DECILES
@@ -55,6 +61,7 @@ class NotebookParams:
     missing_return_penalty: bool = False
     loss_floor: float | None = None
     rank_partitions: int | None = None
+    birth_from_full_history: bool = False
     extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "NotebookParams":
@@ -108,6 +115,9 @@ class NotebookBacktest:
                  .withColumn("month_price", carried_forward("asset_id", "m", "_last_price", self.p.price_fill_periods))
                  .withColumn("first_listed", F.min("_first").over(Window.partitionBy("asset_id")))
                  .where(F.col("log_return").isNotNull() | F.col("month_price").isNotNull()))
+        if self.p.birth_from_full_history:
+            births = self.daily.groupBy("asset_id").agg(F.min("date").alias("_birth"))
+            panel = panel.join(births, "asset_id").withColumn("first_listed", F.col("_birth")).drop("_birth")
         panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
                              "log_return", "month_price", "first_listed")
         return lineage_cut(panel, "monthly_panel")
@@ -170,8 +180,16 @@ def book_as_band(book: DataFrame, lo: float = 0.0, hi: float = 100.0) -> DataFra
 
 
 def backtest(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams(),
-             daily: DataFrame | None = None) -> NotebookBacktest:
+             daily: DataFrame | None = None, universe: DataFrame | None = None) -> NotebookBacktest:
+    """A notebook-preset backtest over the landed folder.
+
+    ``universe`` (a DataFrame with ``asset_id``) restricts the input with a
+    semi-join before anything is ranked, so ranks and band sizes count only
+    universe assets; the id list is never pasted into the query.
+    """
     if daily is None:
         daily = load_adjusted_daily(spark, landed_dir, params.research_start)
+    if universe is not None:
+        daily = daily.join(universe.select("asset_id").distinct(), "asset_id", "left_semi")
     return NotebookBacktest(daily, params)
 

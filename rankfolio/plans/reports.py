@@ -92,8 +92,8 @@ def static_universe_band_sweep(spark: SparkSession, landed_dir: str, listed_befo
     """The decile sweep with only a fixed universe in the input (ranks count universe assets only)."""
     daily = load_adjusted_daily(spark, landed_dir)
     universe = static_universe(daily, listed_before, min_history_months, min_avg_price)
-    restricted = daily.join(universe, "asset_id", "left_semi")
-    return NotebookBacktest(restricted, NotebookParams()).performance().select(*PERFORMANCE_COLUMNS)
+    bt = backtest(spark, landed_dir, NotebookParams(), daily=daily, universe=universe)
+    return bt.performance().select(*PERFORMANCE_COLUMNS)
 
 
 def delisting_penalty_band_sweep(spark: SparkSession, landed_dir: str) -> DataFrame:

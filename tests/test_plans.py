@@ -50,3 +50,29 @@ def test_later_data_leaves_earlier_weights_unchanged(spark, sf001):
     cut = adjusted_daily(daily, read_landed(spark, sf001, "delistings"))
     early = NotebookBacktest(cut, NotebookParams()).weights()
     assert differences([tuple(r) for r in full.collect()], [tuple(r) for r in early.collect()]) == []
+
+
+def test_copies_collapse_before_the_daily_shuffle(spark, sf001):
+    from rankfolio.operators.adjust import main_exchange_rows
+
+    plan = _plan(main_exchange_rows(read_landed(spark, sf001, "security_daily")))
+    before_exchange = plan[plan.index("Exchange hashpartitioning(asset_id"):]
+    assert "partial_collect_set" in before_exchange
+
+
+def test_a_block_of_copies_counts_once(spark, sf001):
+    from rankfolio.operators.adjust import main_exchange_rows
+
+    daily = read_landed(spark, sf001, "security_daily")
+    hot = daily.where(F.col("exchange_code") == 1).limit(1)
+    # a third of the input is copies of one row
+    copies = hot.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(daily.count() // 2)))).drop("_n")
+    deduped = main_exchange_rows(daily.unionByName(copies))
+    assert deduped.count() == main_exchange_rows(daily).count()
+
+
+def test_full_history_birth_makes_assets_eligible_sooner(spark, sf001):
+    late = reports.eligible_assets_a(spark, sf001, NotebookParams(time_start="2000-01-01"))
+    full = reports.eligible_assets_a(spark, sf001, NotebookParams(time_start="2000-01-01", birth_from_full_history=True))
+    assert full.agg(F.min("month")).first()[0] <= late.agg(F.min("month")).first()[0]
+    assert full.count() >= late.count()

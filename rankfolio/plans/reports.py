@@ -28,7 +28,7 @@ from rankfolio.plans.notebook import (
 )
 from rankfolio.plans.reference_data import benchmark_from_index
 from rankfolio.session import warehouse_dir
-from rankfolio.sinks import overwrite_table
+from rankfolio.sinks import lineage_cut, overwrite_table
 from rankfolio.sources.landed import read_landed
 
 KEY = ["lo", "hi"]
@@ -134,8 +134,12 @@ def holding_period_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def band_strategy_statistics(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Per band of the decile sweep: holding-period and absolute statistics side by side."""
-    perf = momentum_band_sweep(spark, landed_dir)
+    """Per band of the decile sweep: holding-period and absolute statistics side by side.
+
+    Both statistics read the same band series, so it is written once (bands
+    x months rows) rather than recomputed by each.
+    """
+    perf = lineage_cut(momentum_band_sweep(spark, landed_dir), "band_performance")
     hp = metrics.holding_period_statistics(perf, KEY)
     ab = metrics.absolute_statistics(perf, KEY)
     return hp.join(ab, KEY, "full").select(*KEY, "mean_log_return", "mean_simple_return", "stddev_log_return",
@@ -241,8 +245,8 @@ def long_short_scenarios(spark: SparkSession, landed_dir: str, scenarios=DEFAULT
     Scenarios are rows, not separate runs: every scenario's book is a
     netting of the same two ranked legs, tagged with the scenario number as
     its band key, so one join, one aggregate and one set of statistics
-    windows price all of them. Each scenario's benchmark series is tagged
-    the same way and aligned by (scenario, month).
+    windows price all of them. Each distinct benchmark series is built
+    once and attached to its scenarios through a small settings table.
     """
     bt = backtest(spark, landed_dir, params)
     lb, sb = sorted(map(float, long_band)), sorted(map(float, short_band))
@@ -250,17 +254,24 @@ def long_short_scenarios(spark: SparkSession, landed_dir: str, scenarios=DEFAULT
     long_leg = legs.where((F.col("lo") == lb[0]) & (F.col("hi") == lb[1]))
     short_leg = legs.where((F.col("lo") == sb[0]) & (F.col("hi") == sb[1]))
     tags = [(float(i), float(i)) for i in range(len(scenarios))]
-    books, benches = None, None
-    for i, (name, kind, short_weight) in enumerate(scenarios):
+    books = None
+    for i, (_, _, short_weight) in enumerate(scenarios):
         book = book_as_band(_net(long_leg, short_leg, long_weight, short_weight), i, i)
         books = book if books is None else books.unionByName(book)
+    series = None
+    for name, kind in dict.fromkeys((name, kind) for name, kind, _ in scenarios):
         if kind == "index":
-            bench = index_benchmark_monthly(spark, landed_dir, name, params.time_start)
+            one = index_benchmark_monthly(spark, landed_dir, name, params.time_start)
         else:
-            bench = fund_benchmark_monthly(spark, landed_dir, name, params.time_start)
-        bench = bench.select(F.lit(float(i)).alias("lo"), F.lit(float(i)).alias("hi"), "month", "simple_return")
-        benches = bench if benches is None else benches.unionByName(bench)
-    perf = bt.performance(weights=books.select("lo", "hi", "month", "asset_id", "weight"), bands=tags)
+            one = fund_benchmark_monthly(spark, landed_dir, name, params.time_start)
+        one = one.select(F.lit(name).alias("benchmark"), F.lit(kind).alias("kind"), "month", "simple_return")
+        series = one if series is None else series.unionByName(one)
+    settings = spark.createDataFrame(
+        [(float(i), float(i), name, kind) for i, (name, kind, _) in enumerate(scenarios)],
+        "lo double, hi double, benchmark string, kind string")
+    benches = series.join(F.broadcast(settings), ["benchmark", "kind"]).select("lo", "hi", "month", "simple_return")
+    perf = lineage_cut(bt.performance(weights=books.select("lo", "hi", "month", "asset_id", "weight"), bands=tags),
+                       "scenario_performance")
     aligned = perf.select(*KEY, "month", F.col("portfolio_simple_return").alias("strategy_return")).join(
         F.broadcast(benches.withColumnRenamed("simple_return", "benchmark_return")), [*KEY, "month"]).where(
         F.col("strategy_return").isNotNull() & F.col("benchmark_return").isNotNull())

@@ -13,16 +13,21 @@ PROFILED_TABLES = ("security_daily", "security_names", "delistings", "firm_ratio
 
 
 def table_row_counts(spark: SparkSession, landed_dir: str, tables=PROFILED_TABLES) -> DataFrame:
-    """Rows and distinct rows per landed table, as one union of per-table aggregates."""
+    """Rows and distinct rows per landed table.
+
+    One aggregate per table: grouping on every column counts each distinct
+    row once (copies combine on the map side), and summing the group sizes
+    gives the row count, so no table is scanned or shuffled twice.
+    """
     out = None
     for name in tables:
         if name not in LANDED:
             raise ValueError(f"unknown table {name!r}")
         df = read_landed(spark, landed_dir, name)
-        total = df.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        row = total.select(F.lit(name).alias("table_name"), "row_count").join(
-            distinct.select(F.lit(name).alias("table_name"), "distinct_rows"), "table_name")
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        row = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                         F.count(F.lit(1)).alias("distinct_rows"))
+        row = row.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -40,14 +40,18 @@ def build_session(master: str | None = None, app_name: str = "rankfolio", shuffl
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Lineage cuts and streaming progress live there, never in a machine-local
-    temporary folder.
+    When the session names none, a ``_checkpoints`` folder under the table
+    warehouse (``spark.rankfolio.warehouse`` or ``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and registered with the session,
+    never a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+        path = root.rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -58,11 +58,22 @@ def daily_bars(price_bars: DataFrame, keep: Sequence[str] | None = None) -> Data
     return priced.drop("_has_adj")
 
 
-def bar_daily_returns(price_bars: DataFrame) -> DataFrame:
-    """Simple and log return against the ticker's previous kept bar; no padding over NULLs."""
+def bar_daily_returns(price_bars: DataFrame, pad: bool = False) -> DataFrame:
+    """Simple and log return against the ticker's previous kept bar.
+
+    By default a missing or non-positive price gives NULL returns around it
+    (no padding). With ``pad`` the simple return is taken against the last
+    known price, carried forward over missing ones, as spreadsheet-style
+    percentage changes do; the log return never pads.
+    """
     bars = daily_bars(price_bars, keep=[]).select("ticker", "date", "price")
-    prev = F.lag("price").over(Window.partitionBy("ticker").orderBy("date"))
+    w = Window.partitionBy("ticker").orderBy("date")
+    prev = F.lag("price").over(w)
     simple, log = price_ratio_returns(F.col("price"), prev)
+    if pad:
+        known = F.last("price", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        bars = bars.withColumn("_known", known)
+        simple, _ = price_ratio_returns(F.col("_known"), F.lag("_known").over(w))
     return bars.select("ticker", "date", "price", simple.alias("daily_return"), log.alias("log_return"))
 
 

@@ -117,3 +117,19 @@ def test_negative_wealth_uses_the_product(spark):
     perf = spark.createDataFrame(rows, "lo double, hi double, month int, portfolio_simple_return double")
     got = [r.wealth for r in metrics.drawdown(perf, ["lo", "hi"], "month").orderBy("month").collect()]
     assert got == pytest.approx([-0.5, -0.75])
+
+
+def test_bar_returns_pad_only_when_asked(spark):
+    import datetime as dt
+
+    from rankfolio.plans.module import bar_daily_returns
+
+    # made-up daily bars of one ticker with a missing close in the middle
+    rows = [("T", dt.datetime(2024, 1, d, 14, 30), c, "1d", 0, dt.datetime(2024, 2, 1)) for d, c in
+            ((2, 10.0), (3, None), (4, 11.0))]
+    bars = spark.createDataFrame(rows, "ticker string, date timestamp_ntz, close double, bar_interval string, "
+                                       "chunk int, fetched_at timestamp_ntz").withColumn("adj_close", F.col("close"))
+    plain = [r.daily_return for r in bar_daily_returns(bars).orderBy("date").collect()]
+    padded = [r.daily_return for r in bar_daily_returns(bars, pad=True).orderBy("date").collect()]
+    assert plain == [None, None, None]
+    assert padded[0] is None and padded[1] == pytest.approx(0.0) and padded[2] == pytest.approx(0.1)

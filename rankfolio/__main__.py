@@ -16,6 +16,7 @@ from rankfolio.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="rankfolio", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> under rankfolio.plans, e.g. reports.momentum_band_sweep")
     parser.add_argument("landed_dir", help="folder holding the landed <table>.parquet files")

@@ -21,18 +21,22 @@ def month_index(d: Column) -> Column:
 
 
 def month_end_from_index(i: Column) -> Column:
+    """Last day of the month with the given month index."""
     return F.last_day(F.make_date(F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"), F.lit(1)))
 
 
 def month_end(d: Column) -> Column:
+    """Last day of the date's month."""
     return F.last_day(d)
 
 
 def quarter_end(d: Column) -> Column:
+    """Last day of the date's calendar quarter."""
     return F.last_day(F.add_months(F.trunc(d, "quarter"), 2))
 
 
 def year_end(d: Column) -> Column:
+    """31 December of the date's year."""
     return F.make_date(F.year(d), F.lit(12), F.lit(31))
 
 
@@ -42,10 +46,12 @@ def week_end_sunday(d: Column) -> Column:
 
 
 def day_index(d: Column) -> Column:
+    """Days since 1970-01-01."""
     return F.datediff(d, F.lit("1970-01-01").cast("date"))
 
 
 def date_from_day_index(i: Column) -> Column:
+    """The date a given number of days after 1970-01-01."""
     return F.date_add(F.lit("1970-01-01").cast("date"), i.cast("int"))
 
 

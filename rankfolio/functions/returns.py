@@ -58,4 +58,5 @@ def nan_to_null(c: Column) -> Column:
 
 
 def finite_or_null(c: Column) -> Column:
+    """The value, or NULL when it is NaN or infinite."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)

@@ -78,6 +78,7 @@ EXTREME_BANDS = ((0.0, 1.0), (0.0, 5.0), (0.0, 10.0), (90.0, 100.0), (95.0, 100.
 
 
 def normalise_bands(bands: Iterable[Sequence[float]]) -> list[Band]:
+    """Bands as (lo, hi) with lo <= hi, duplicates removed, order kept."""
     out: list[Band] = []
     for pair in bands:
         band = pair if isinstance(pair, Band) else Band.of(pair)

@@ -199,10 +199,12 @@ class ModuleBacktest:
 
 
 def load_bar_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Daily bar returns of every ticker from the landed price bars."""
     return bar_daily_returns(read_landed(spark, landed_dir, "price_bars"))
 
 
 def backtest(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> ModuleBacktest:
+    """A module-preset backtest over the landed price bars."""
     return ModuleBacktest(load_bar_returns(spark, landed_dir), params)
 
 
@@ -212,6 +214,7 @@ def bar_daily_returns_table(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def month_end_price_table(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Last known price of each ticker per month, empty months NULL: the input of monthly price returns."""
     return month_end_prices(load_bar_returns(spark, landed_dir)).select("ticker", "month", "month_price")
 
 
@@ -221,6 +224,7 @@ def period_price_return_table(spark: SparkSession, landed_dir: str) -> DataFrame
 
 
 def monthly_panel_b(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> DataFrame:
+    """Dense monthly panel of summed log returns: every ticker on every calendar month, empty cells 0."""
     return backtest(spark, landed_dir, params).panel.select("ticker", "month", "log_return")
 
 
@@ -231,15 +235,18 @@ def momentum_signal_b(spark: SparkSession, landed_dir: str, params: ModuleParams
 
 
 def band_weights_desc(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> DataFrame:
+    """Equal weights of the descending 12-1 percentile bands; narrow bands may hold nothing."""
     return backtest(spark, landed_dir, params).signal_weights().select("lo", "hi", "month", "ticker", "weight")
 
 
 def last_period_weights(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> DataFrame:
+    """Equal weights of bands ranked on the same month's return, the reversal rule."""
     return backtest(spark, landed_dir, params).reversal_weights().select("lo", "hi", "month", "ticker", "weight")
 
 
 def portfolio_log_performance_b(spark: SparkSession, landed_dir: str,
                                 params: ModuleParams = ModuleParams()) -> DataFrame:
+    """Per band and month: weighted log return of the held tickers, its running sum and index level."""
     return backtest(spark, landed_dir, params).signal_performance()
 
 

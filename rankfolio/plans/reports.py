@@ -35,6 +35,7 @@ KEY = ["lo", "hi"]
 
 
 def monthly_panel_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Monthly panel of the notebook preset: summed log returns, carried prices and first listing date."""
     return backtest(spark, landed_dir, params).panel.select("asset_id", "month", "log_return", "month_price",
                                                             "first_listed")
 
@@ -46,15 +47,18 @@ def momentum_signal_a(spark: SparkSession, landed_dir: str, params: NotebookPara
 
 
 def eligible_assets_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Assets investable at each formation month (age, price and signal gates) with the month's count."""
     e = backtest(spark, landed_dir, params).eligible
     return e.select("asset_id", "month", "signal", "month_price", F.col("n").alias("n_eligible"))
 
 
 def band_weights_asc(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Equal weights of the ascending signal bands per formation month, empty bands widened to one asset."""
     return backtest(spark, landed_dir, params).weights()
 
 
 def effective_weights_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Holdings actually carried each month: weights formed at one formation month, held at the next."""
     bt = backtest(spark, landed_dir, params)
     held = bt.held(bt.weights())
     return held.select("lo", "hi", "month", "asset_id", "weight", "formed_month")
@@ -62,6 +66,7 @@ def effective_weights_a(spark: SparkSession, landed_dir: str, params: NotebookPa
 
 def portfolio_performance_a(spark: SparkSession, landed_dir: str,
                             params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Monthly simple and log return, holdings, cumulative return and index level per band."""
     return backtest(spark, landed_dir, params).performance().select(*PERFORMANCE_COLUMNS)
 
 
@@ -113,11 +118,13 @@ def clipped_band_sweep(spark: SparkSession, landed_dir: str, clip: float = 0.8)
 
 
 def drawdown_series(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Wealth, running peak and drawdown per band and month."""
     perf = portfolio_performance_a(spark, landed_dir)
     return metrics.drawdown(perf, KEY, "month").select(*KEY, "month", "wealth", "peak", "drawdown")
 
 
 def rolling_volatility(spark: SparkSession, landed_dir: str, periods_per_year: int = 12) -> DataFrame:
+    """Annualised rolling volatility of each band's monthly simple returns, full windows only."""
     perf = portfolio_performance_a(spark, landed_dir)
     vol = metrics.rolling_std(KEY, "month", "portfolio_simple_return", periods_per_year) * math.sqrt(periods_per_year)
     return perf.select(*KEY, "month", vol.alias("rolling_volatility"))
@@ -125,11 +132,13 @@ def rolling_volatility(spark: SparkSession, landed_dir: str, periods_per_year: i
 
 def absolute_statistics(spark: SparkSession, landed_dir: str, periods_per_year: int = 12,
                         risk_free_rate: float = 0.0) -> DataFrame:
+    """Geometric annual return, annualised volatility, Sharpe ratio and maximum drawdown per band."""
     return metrics.absolute_statistics(portfolio_performance_a(spark, landed_dir), KEY, periods_per_year,
                                        risk_free_rate)
 
 
 def holding_period_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Mean and sample deviation of monthly log returns per band, and the mean as a simple return."""
     return metrics.holding_period_statistics(portfolio_performance_a(spark, landed_dir), KEY)
 
 
@@ -148,12 +157,14 @@ def band_strategy_statistics(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def index_benchmark_monthly(spark: SparkSession, landed_dir: str, index_code: str = "VW_ALL",
                             time_start: str = "1970-01-01") -> DataFrame:
+    """Monthly log and simple returns of an index after a start date, empty months 0."""
     idx = read_landed(spark, landed_dir, "index_daily")
     return bm.monthly_benchmark(bm.index_returns(idx, index_code), time_start)
 
 
 def fund_benchmark_monthly(spark: SparkSession, landed_dir: str, ticker: str = "ZMK",
                            time_start: str = "1970-01-01") -> DataFrame:
+    """Monthly log and simple returns of a fund from its bars after a start date, empty months 0."""
     bars = read_landed(spark, landed_dir, "fund_bars").where(F.col("ticker") == ticker)
     return bm.monthly_benchmark(bm.fund_returns(bars, ticker), time_start)
 
@@ -165,22 +176,26 @@ def benchmark_monthly_returns(spark: SparkSession, landed_dir: str, index_code:
 
 
 def aligned_benchmark_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Band and index monthly simple returns paired over the months both have."""
     perf = portfolio_performance_a(spark, landed_dir)
     return bm.align(perf, benchmark_monthly_returns(spark, landed_dir))
 
 
 def rolling_benchmark_correlation(spark: SparkSession, landed_dir: str, window: int = 12) -> DataFrame:
+    """Rolling correlation of each band with the index over aligned months, full windows only."""
     aligned = aligned_benchmark_returns(spark, landed_dir)
     corr = metrics.rolling_corr(KEY, "month", "strategy_return", "benchmark_return", window)
     return aligned.select(*KEY, "month", corr.alias("rolling_correlation"))
 
 
 def benchmark_index_levels(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The index compounded from 100 over each band's aligned months, for side-by-side charts."""
     return bm.benchmark_levels(aligned_benchmark_returns(spark, landed_dir))
 
 
 def relative_statistics(spark: SparkSession, landed_dir: str, periods_per_year: int = 12,
                         risk_free_rate: float = 0.0) -> DataFrame:
+    """Beta, correlation, annualised means, Jensen alpha, tracking error and information ratio per band."""
     return metrics.relative_statistics(aligned_benchmark_returns(spark, landed_dir), KEY, periods_per_year,
                                        risk_free_rate)
 
@@ -197,6 +212,7 @@ def long_short_weights(spark: SparkSession, landed_dir: str, long_band=(90, 100)
 
 
 def long_short_performance(bt: NotebookBacktest, long_band, short_band, long_weight, short_weight) -> DataFrame:
+    """Monthly performance of a netted long/short book, priced as one pseudo-band."""
     book = book_as_band(bt.long_short_weights(long_band, short_band, long_weight, short_weight))
     return bt.performance(weights=book.select("lo", "hi", "month", "asset_id", "weight"), bands=[(0.0, 100.0)])
 

@@ -11,8 +11,10 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """The reference SQL text of one query."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

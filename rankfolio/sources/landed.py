@@ -8,6 +8,7 @@ from rankfolio import schemas
 
 
 def landed_path(landed_dir: str, name: str) -> str:
+    """Path of one landed table file inside the landed folder."""
     return f"{landed_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -77,20 +77,25 @@ def load_adjusted_daily(spark: SparkSession, landed_dir: str, research_start: st
 class NotebookBacktest:
     """Lazily built stages of one notebook-preset backtest over ``daily`` adjusted rows."""
 
-    def __init__(self, daily: DataFrame, params: NotebookParams = NotebookParams()):
+    def __init__(self, daily: DataFrame, params: NotebookParams = NotebookParams(),
+                 universe: DataFrame | None = None, monthly: DataFrame | None = None):
         self.daily = daily
         self.p = params
+        self.universe = universe
+        self._monthly = monthly
 
     @cached_property
     def monthly(self) -> DataFrame:
         """Per asset and month with data: summed log return, last |price|, first date."""
-        d = self.daily.where(F.col("date") > F.lit(self.p.time_start).cast("date"))
-        price = F.col("price")
-        m = d.groupBy("asset_id", month_index(F.col("date")).alias("m")).agg(
-            F.sum("log_return_total").alias("log_return"),
-            F.max_by(F.abs(price), F.when(price.isNotNull(), F.col("date"))).alias("_last_price"),
-            F.min("date").alias("_first"),
-        )
+        if self._monthly is not None:
+            m = self._monthly
+        else:
+            d = self.daily.where(F.col("date") > F.lit(self.p.time_start).cast("date"))
+            m = d.groupBy("asset_id", month_index(F.col("date")).alias("m")).agg(*monthly_aggregates())
+        if self.universe is not None:
+            # restricting per-asset monthly rows equals restricting the daily rows, at a
+            # twentieth of the volume and without re-shuffling the daily file by asset
+            m = m.join(self.universe.select("asset_id").distinct(), "asset_id", "left_semi")
         if self.p.clip_log_return is not None:
             c = float(self.p.clip_log_return)
             lr = F.col("log_return")
@@ -117,6 +122,8 @@ class NotebookBacktest:
                  .where(F.col("log_return").isNotNull() | F.col("month_price").isNotNull()))
         if self.p.birth_from_full_history:
             births = self.daily.groupBy("asset_id").agg(F.min("date").alias("_birth"))
+            if self.universe is not None:
+                births = births.join(self.universe.select("asset_id").distinct(), "asset_id", "left_semi")
             panel = panel.join(births, "asset_id").withColumn("first_listed", F.col("_birth")).drop("_birth")
         panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
                              "log_return", "month_price", "first_listed")
@@ -169,6 +176,28 @@ class NotebookBacktest:
         return net_weights([(long_leg, long_weight), (short_leg, short_weight)], ["month", "asset_id"])
 
 
+def monthly_aggregates() -> list:
+    """Per (asset, month): summed adjusted log return (NULL if none), last non-null |price|, first date."""
+    price = F.col("price")
+    return [
+        F.sum("log_return_total").alias("log_return"),
+        F.max_by(F.abs(price), F.when(price.isNotNull(), F.col("date"))).alias("_last_price"),
+        F.min("date").alias("_first"),
+    ]
+
+
+def monthly_by_start(daily: DataFrame, starts) -> DataFrame:
+    """Monthly aggregates for several research starts in one aggregation.
+
+    Each daily row is tagged with every start it falls after (a literal
+    array, filtered per row), so one partial aggregate and one shuffle serve
+    all starts; the result has a ``time_start`` column.
+    """
+    arr = F.array(*[F.lit(s).cast("date") for s in starts])
+    tagged = daily.withColumn("time_start", F.explode(F.filter(arr, lambda s: F.col("date") > s)))
+    return tagged.groupBy("time_start", "asset_id", month_index(F.col("date")).alias("m")).agg(*monthly_aggregates())
+
+
 def _band(pair):
     a, b = float(pair[0]), float(pair[1])
     return min(a, b), max(a, b)
@@ -189,7 +218,5 @@ def backtest(spark: SparkSession, landed_dir: str, params: NotebookParams = Note
     """
     if daily is None:
         daily = load_adjusted_daily(spark, landed_dir, params.research_start)
-    if universe is not None:
-        daily = daily.join(universe.select("asset_id").distinct(), "asset_id", "left_semi")
-    return NotebookBacktest(daily, params)
+    return NotebookBacktest(daily, params, universe)
 

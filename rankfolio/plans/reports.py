@@ -25,6 +25,7 @@ from rankfolio.plans.notebook import (
     backtest,
     book_as_band,
     load_adjusted_daily,
+    monthly_by_start,
 )
 from rankfolio.plans.reference_data import benchmark_from_index
 from rankfolio.session import warehouse_dir
@@ -82,11 +83,19 @@ def extreme_band_sweep(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def decile_sweep_multi_start(spark: SparkSession, landed_dir: str,
                              starts: Sequence[str] = ("1970-01-01", "2000-01-01", "2015-01-01")) -> DataFrame:
-    """The decile sweep from several research starts, each computed independently, tagged by start."""
+    """The decile sweep from several research starts, each computed independently, tagged by start.
+
+    The daily file is read and aggregated to months once for all starts
+    (written to the checkpoint folder); each start then builds its own
+    calendar, listing dates, signals and ranks from its slice.
+    """
     daily = load_adjusted_daily(spark, landed_dir)
+    monthly = lineage_cut(monthly_by_start(daily, starts), "monthly_by_start")
     out = None
     for start in starts:
-        perf = NotebookBacktest(daily, NotebookParams(time_start=start)).performance().select(*PERFORMANCE_COLUMNS)
+        mine = monthly.where(F.col("time_start") == F.lit(start).cast("date")).drop("time_start")
+        bt = NotebookBacktest(daily, NotebookParams(time_start=start), monthly=mine)
+        perf = bt.performance().select(*PERFORMANCE_COLUMNS)
         perf = perf.select(F.lit(start).cast("date").alias("time_start"), *PERFORMANCE_COLUMNS)
         out = perf if out is None else out.unionByName(perf)
     return out

@@ -76,3 +76,20 @@ def test_negative_zero_ties_break_on_id(spark):
     df = spark.createDataFrame([(1, 2, -0.0), (1, 1, 0.0), (1, 3, -1e-12)], "period int, asset long, signal double")
     ranked = rank_within(df, "period", sort_key(F.col("signal")), "asset").orderBy("rank").collect()
     assert [r.asset for r in ranked] == [1, 2, 3]
+
+
+def test_one_period_is_ranked_across_several_tasks(spark):
+    import glob
+    import os
+
+    from rankfolio.session import checkpoint_dir
+
+    df = spark.createDataFrame([(1, i, float(i % 97)) for i in range(4000)], "period int, asset long, signal double")
+    before = set(glob.glob(os.path.join(checkpoint_dir(spark), "tables", "ranked-*")))
+    ranked = rank_within(df, "period", sort_key(F.col("signal")), "asset", 4)
+    written = set(glob.glob(os.path.join(checkpoint_dir(spark), "tables", "ranked-*"))) - before
+    assert len(written) == 1
+    parts = glob.glob(os.path.join(written.pop(), "part-*.parquet"))
+    assert len(parts) >= 2
+    got = sorted(r["rank"] for r in ranked.collect())
+    assert got == list(range(4000))

@@ -42,12 +42,15 @@ def build_session(master: str | None = None, app_name: str = "rankfolio", shuffl
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts: ``spark.checkpoint.dir`` as the cluster names it.
 
+    The application's checkpoint folder (which Spark derives from that
+    setting, or which the application set) comes first.
+
     When the session names none, a ``_checkpoints`` folder under the table
     warehouse (``spark.rankfolio.warehouse`` or ``spark.sql.warehouse.dir``,
     shared storage on a cluster) is used and registered with the session,
     never a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
         path = root.rstrip("/") + "/_checkpoints"

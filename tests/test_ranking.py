@@ -85,9 +85,10 @@ def test_one_period_is_ranked_across_several_tasks(spark):
     from rankfolio.session import checkpoint_dir
 
     df = spark.createDataFrame([(1, i, float(i % 97)) for i in range(4000)], "period int, asset long, signal double")
-    before = set(glob.glob(os.path.join(checkpoint_dir(spark), "tables", "ranked-*")))
+    folder = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "tables", "ranked-*")
+    before = set(glob.glob(folder))
     ranked = rank_within(df, "period", sort_key(F.col("signal")), "asset", 4)
-    written = set(glob.glob(os.path.join(checkpoint_dir(spark), "tables", "ranked-*"))) - before
+    written = set(glob.glob(folder)) - before
     assert len(written) == 1
     parts = glob.glob(os.path.join(written.pop(), "part-*.parquet"))
     assert len(parts) >= 2

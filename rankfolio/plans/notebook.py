@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import month_end_from_index, month_index
@@ -29,10 +29,9 @@ from rankfolio.operators.portfolio import (
     on_grid,
     simple_return_by_band,
 )
-from rankfolio.operators.ranking import DECILES, band_members, rank_within, sort_key
+from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import carried_forward, lagged_momentum
-from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
 
 PERFORMANCE_COLUMNS = ["lo", "hi", "month", "portfolio_simple_return", "portfolio_log_return",
@@ -103,19 +102,16 @@ class NotebookBacktest:
         return m
 
     @cached_property
-    def panel(self) -> DataFrame:
-        """Monthly panel: rows where the log return or the (carried) price is known.
+    def signal_panel(self) -> DataFrame:
+        """Monthly panel rows with the lagged signal, still in their per-asset partitioning.
 
         Missing months are absent or NULL, never 0. After each month with
         data up to ``price_fill_periods`` empty months are inserted, so the
         last price can be carried forward into them; no month past the last
-        calendar month is created. The panel feeds the signal, the gates and
-        the portfolio returns, so it is materialised once in the
-        checkpoint folder instead of being recomputed from the daily file by each.
+        calendar month is created.
         """
         stop = self.monthly.agg(F.max("m")).scalar()
         filled = fill_gaps(self.monthly, ["asset_id"], "m", 1, {}, max_fill=self.p.price_fill_periods, stop=stop)
-        from pyspark.sql import Window
         panel = (filled
                  .withColumn("month_price", carried_forward("asset_id", "m", "_last_price", self.p.price_fill_periods))
                  .withColumn("first_listed", F.min("_first").over(Window.partitionBy("asset_id")))
@@ -127,28 +123,45 @@ class NotebookBacktest:
             panel = panel.join(births, "asset_id").withColumn("first_listed", F.col("_birth")).drop("_birth")
         panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
                              "log_return", "month_price", "first_listed")
-        return lineage_cut(panel, "monthly_panel")
+        sig = lagged_momentum("asset_id", "m", "log_return", self.p.long_window, self.p.short_window)
+        return panel.withColumn("signal", sig)
+
+    def eligibility(self):
+        """Age, price and signal gates of the notebook preset as one condition."""
+        p = self.p
+        return (F.col("signal").isNotNull()
+                & (F.col("first_listed") <= F.add_months(F.col("month"), -p.investable_birth_periods))
+                & F.col("month_price").isNotNull()
+                & (F.col("month_price") >= F.lit(float(p.min_include_price))))
+
+    @cached_property
+    def _placed(self) -> tuple[DataFrame, DataFrame]:
+        """The panel written once, range-sorted by month with the eligible assets first.
+
+        That single write in the checkpoint folder serves the portfolio join,
+        the calendar and the exact ranking of the eligible set.
+        """
+        return place_and_rank(self.signal_panel, "month", sort_key(F.col("signal")), "asset_id",
+                              self.eligibility(), self.p.rank_partitions, "monthly_panel")
+
+    @property
+    def panel(self) -> DataFrame:
+        """Monthly panel: rows where the log return or the (carried) price is known, with the signal."""
+        return self._placed[0]
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Every month from the first to the last month with data (the panel spans exactly that)."""
         return calendar(self.panel, "m", 1).withColumn("month", month_end_from_index(F.col("m")))
 
-    @cached_property
+    @property
     def signal(self) -> DataFrame:
-        sig = lagged_momentum("asset_id", "m", "log_return", self.p.long_window, self.p.short_window)
-        return self.panel.withColumn("signal", sig)
+        return self.panel
 
-    @cached_property
+    @property
     def eligible(self) -> DataFrame:
-        """Assets investable at each formation month, ranked ascending on the signal."""
-        p = self.p
-        ok = (F.col("signal").isNotNull()
-              & (F.col("first_listed") <= F.add_months(F.col("month"), -p.investable_birth_periods))
-              & F.col("month_price").isNotNull()
-              & (F.col("month_price") >= F.lit(float(p.min_include_price))))
-        cands = self.signal.where(ok)
-        return rank_within(cands, "month", sort_key(F.col("signal")), "asset_id", p.rank_partitions)
+        """Assets investable at each formation month, ranked ascending on the signal (``rank``, ``n``)."""
+        return self._placed[1]
 
     def weights(self, bands: Sequence | None = None) -> DataFrame:
         """Band weights per formation month: lo, hi, month, asset_id, weight, n_eligible."""

@@ -326,10 +326,7 @@ def approx_signal_breakpoints(spark: SparkSession, landed_dir: str, accuracy: in
     error is about n / accuracy, inside the stated tolerance.
     """
     bt = backtest(spark, landed_dir, NotebookParams())
-    cands = bt.signal.where(
-        F.col("signal").isNotNull()
-        & (F.col("first_listed") <= F.add_months(F.col("month"), -bt.p.investable_birth_periods))
-        & F.col("month_price").isNotNull() & (F.col("month_price") >= F.lit(bt.p.min_include_price)))
+    cands = bt.signal_panel.where(bt.eligibility())
     pcts = list(range(10, 100, 10))
     per_month = cands.groupBy("month").agg(
         F.percentile_approx("signal", [p / 100 for p in pcts], accuracy).alias("_bp"),

@@ -29,10 +29,9 @@ from rankfolio.operators.portfolio import (
     log_return_by_band,
     on_grid,
 )
-from rankfolio.operators.ranking import DECILES, band_members, rank_within, sort_key
+from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import current_momentum
-from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
 
 
@@ -131,19 +130,15 @@ class ModuleBacktest:
         return d.groupBy("ticker", self.p.freq.index(F.to_date("date")).alias("_idx")).agg(
             F.coalesce(F.sum("log_return"), F.lit(0.0)).alias("log_return"))
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        return calendar(self.panel, "_idx", self.p.freq.step).withColumn(
-            self.period_name, self.p.freq.label(F.col("_idx")))
-
     @cached_property
     def panel(self) -> DataFrame:
-        """Every ticker on every calendar period; cells without bars are 0.
+        """Every ticker on every calendar period with its 12-1 signal; cells without bars are 0.
 
         The grid is generated per ticker from the calendar bounds (scalar
-        subqueries over the small per-period table), then matched to the sums.
-        Signal, ranking and portfolio returns all read it, so it is
-        materialised once in the checkpoint folder.
+        subqueries over the small per-period table), then matched to the sums;
+        its size is tickers x periods by definition. The signal is a window
+        per ticker on this dense panel, so it is defined from the twelfth
+        calendar period on.
         """
         lo = self.sums.agg(F.min("_idx")).scalar()
         hi = self.sums.agg(F.max("_idx")).scalar()
@@ -151,22 +146,32 @@ class ModuleBacktest:
         grid = tickers.select("ticker", F.explode(F.sequence(lo, hi, F.lit(self.p.freq.step))).alias("_idx"))
         dense = grid.join(self.sums, ["ticker", "_idx"], "left").withColumn(
             "log_return", F.coalesce(F.col("log_return"), F.lit(0.0)))
-        return lineage_cut(dense.withColumn(self.period_name, self.p.freq.label(F.col("_idx"))), "dense_panel")
+        sig = current_momentum("ticker", "_idx", "log_return", self.p.window, self.p.skip, self.p.freq.step)
+        return dense.withColumn(self.period_name, self.p.freq.label(F.col("_idx"))).withColumn("signal", sig)
 
-    @cached_property
+    @property
     def signal(self) -> DataFrame:
-        sig = current_momentum("ticker", "_idx", "log_return", self.p.window, self.p.skip, self.p.freq.step)
-        return self.panel.withColumn("signal", sig)
+        return self.panel
 
     @cached_property
-    def ranked_signal(self) -> DataFrame:
-        cands = self.signal.where(F.col("signal").isNotNull())
-        return rank_within(cands, "_idx", sort_key(F.col("signal"), descending=True), "ticker", self.p.rank_partitions)
+    def _by_signal(self) -> tuple[DataFrame, DataFrame]:
+        """The panel written once, range-sorted per period with tickers that have a signal first, ranked."""
+        return place_and_rank(self.panel, "_idx", sort_key(F.col("signal"), descending=True), "ticker",
+                              F.col("signal").isNotNull(), self.p.rank_partitions, "dense_panel")
 
     @cached_property
+    def _by_return(self) -> tuple[DataFrame, DataFrame]:
+        """The panel written once, range-sorted per period on the period's own return, every ticker ranked."""
+        return place_and_rank(self.panel, "_idx", sort_key(F.col("log_return"), descending=True), "ticker",
+                              None, self.p.rank_partitions, "dense_panel")
+
+    @property
+    def ranked_signal(self) -> DataFrame:
+        return self._by_signal[1]
+
+    @property
     def ranked_return(self) -> DataFrame:
-        return rank_within(self.panel, "_idx", sort_key(F.col("log_return"), descending=True), "ticker",
-                           self.p.rank_partitions)
+        return self._by_return[1]
 
     def _weights(self, ranked: DataFrame, bands, reversal: bool) -> DataFrame:
         members = band_members(ranked, bands or self.p.bands, widen=False, at_least_one_divisor=reversal)
@@ -180,22 +185,28 @@ class ModuleBacktest:
         """Bands ranked on the same period's return, descending, NULLs last, every ticker counted."""
         return self._weights(self.ranked_return, bands, reversal=True)
 
-    def performance(self, weights: DataFrame, ranked: DataFrame, bands: Sequence | None = None) -> DataFrame:
-        """Per band and calendar period: Σ weight × log return of the held tickers, 0 when none."""
+    def performance(self, weights: DataFrame, placed: tuple[DataFrame, DataFrame],
+                    bands: Sequence | None = None) -> DataFrame:
+        """Per band and calendar period: Σ weight × log return of the held tickers, 0 when none.
+
+        ``placed`` is the written panel and its ranked rows; the formation
+        periods are the ranked periods, the calendar is the panel's span.
+        """
         bands = bands or self.p.bands
+        panel, ranked = placed
         held = hold_next_formation(weights.drop(self.period_name), ranked.select("_idx"), "_idx")
-        per_band = log_return_by_band(held, self.panel, "ticker", "_idx")
-        grid = band_grid(self.calendar, "_idx", bands)
+        per_band = log_return_by_band(held, panel, "ticker", "_idx")
+        grid = band_grid(calendar(panel, "_idx", self.p.freq.step), "_idx", bands)
         perf = on_grid(per_band, grid, "_idx", ["portfolio_log_return"])
         perf = compound(perf, "_idx", null_on_missing=False)
         return perf.select("lo", "hi", self.p.freq.label(F.col("_idx")).alias(self.period_name),
                            "portfolio_log_return", "cumulative_log_return", "index_level")
 
     def signal_performance(self, bands: Sequence | None = None) -> DataFrame:
-        return self.performance(self.signal_weights(bands), self.ranked_signal, bands)
+        return self.performance(self.signal_weights(bands), self._by_signal, bands)
 
     def reversal_performance(self, bands: Sequence | None = None) -> DataFrame:
-        return self.performance(self.reversal_weights(bands), self.ranked_return, bands)
+        return self.performance(self.reversal_weights(bands), self._by_return, bands)
 
 
 def load_bar_returns(spark: SparkSession, landed_dir: str) -> DataFrame:

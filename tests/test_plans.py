@@ -76,3 +76,22 @@ def test_full_history_birth_makes_assets_eligible_sooner(spark, sf001):
     full = reports.eligible_assets_a(spark, sf001, NotebookParams(time_start="2000-01-01", birth_from_full_history=True))
     assert full.agg(F.min("month")).first()[0] <= late.agg(F.min("month")).first()[0]
     assert full.count() >= late.count()
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, sf001):
+    from rankfolio.plans import ingest, reference_data
+
+    jobs = [
+        reports.portfolio_performance_a(spark, sf001),
+        reports.relative_statistics(spark, sf001),
+        reports.long_short_weights(spark, sf001),
+        module.reversal_backtest(spark, sf001),
+        adjusted.build_adjusted_returns(spark, sf001),
+        adjusted.ticker_returns_as_of(spark, sf001),
+        ingest.pending_symbols(spark, sf001),
+        reference_data.listed_universe(spark, sf001),
+    ]
+    for df in jobs:
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfolio.llm import exact_index, host_rules, substring_cover, substring_suffix
+from rankfolio.llm import exact_index, host_rules, near_copies, substring_cover, substring_suffix
 
 
 def _table(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def exact_copies(spark: SparkSession, landed_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Rule measures of every document and whether it stays, given how its whole source does."""
     return host_rules.apply_rules(_table(spark, landed_dir, "documents"))
+
+
+def near_copies_grouped(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The group of near copies of every document, judged on two-word shingles."""
+    return near_copies.near_copy_groups(_table(spark, landed_dir, "documents"), shingle_words=2)

@@ -96,19 +96,21 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - have)], values[width - have:]) if width > have else values
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word starts and ends in ``data``, and the offsets of each text's words; words never cross texts."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IS_WORD[data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    cuts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[cuts] = inside[cuts]
-    starts = np.flatnonzero(begins)
-    closes = inside[:-1] & ~inside[1:]
-    last = offsets[1:][offsets[:-1] < offsets[1:]] - 1
-    closes[last] = inside[last]
-    return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+def words(data: np.ndarray, offsets: np.ndarray,
+          kinds: np.ndarray = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word starts and ends in ``data``, and the offsets of each text's words; words never cross texts.
+
+    ``kinds`` gives a kind for each byte value: bytes of kind 0 separate
+    words, those of kind 1 form words, and each byte of kind 2 is a word of
+    its own. Without it, a word is a run of bytes that are not white space.
+    """
+    kind = np.zeros(len(data) + 1, np.uint8)
+    kind[:-1] = (_IS_WORD if kinds is None else kinds)[data]
+    breaks = np.ones(len(data) + 1, bool)
+    breaks[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+    breaks[offsets] = True
+    starts = np.flatnonzero(breaks[:-1] & (kind[:-1] > 0))
+    return starts, np.flatnonzero(breaks[1:] & (kind[:-1] > 0)) + 1, np.searchsorted(starts, offsets)
 
 
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfolio.llm import exact_index, host_rules, near_copies, substring_cover, substring_suffix
+from rankfolio.llm import (exact_index, host_rules, near_copies, quality_model, substring_cover, substring_suffix,
+                           toxic_passages)
 
 
 def _table(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,13 @@ def quality_rules(spark: SparkSession, landed_dir: str) -> DataFrame:
 def near_copies_grouped(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The group of near copies of every document, judged on two-word shingles."""
     return near_copies.near_copy_groups(_table(spark, landed_dir, "documents"), shingle_words=2)
+
+
+def toxicity_scores(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labelled ones."""
+    return toxic_passages.score_toxicity(_table(spark, landed_dir, "documents"), _table(spark, landed_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How likely every document is good text, learnt from the labelled ones."""
+    return quality_model.score_quality(_table(spark, landed_dir, "documents"), _table(spark, landed_dir, "labels"))

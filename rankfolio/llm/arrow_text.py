@@ -19,6 +19,9 @@ BLOCK = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+#: Each byte with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 

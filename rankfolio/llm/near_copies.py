@@ -38,8 +38,6 @@ BLOCK_SHINGLES = 2_000_000
 #: Signature agreement below which a pair can't reach the threshold, as a distance from it: four standard deviations.
 SLACK = 0.14
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _RNG = np.random.default_rng(11)
 _ODD = _RNG.integers(0, 2**63, 2 * PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -50,7 +48,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     A shingle is ``size`` words in a row with A to Z in lower case; a text of
     fewer words has one, the whole sequence; a text without words has none.
     """
-    data = _LOWER[data]
+    data = at.LOWER[data]
     starts, ends, texts = at.words(data, offsets)
     codes = at.word_codes(data, starts, ends)
     n = np.diff(texts)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfolio.llm import (exact_index, host_rules, near_copies, quality_model, substring_cover, substring_suffix,
-                           toxic_passages)
+from rankfolio.llm import (exact_index, host_rules, near_copies, packing, quality_model, substring_cover,
+                           substring_suffix, toxic_passages, warc)
 
 
 def _table(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def toxicity_scores(spark: SparkSession, landed_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, landed_dir: str) -> DataFrame:
     """How likely every document is good text, learnt from the labelled ones."""
     return quality_model.score_quality(_table(spark, landed_dir, "documents"), _table(spark, landed_dir, "labels"))
+
+
+def pages_archived(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every page written to WARC archives, equal payloads once, and read back."""
+    return warc.archive_pages(_table(spark, landed_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The training sequence that every part of every document goes to."""
+    return packing.pack_documents(_table(spark, landed_dir, "documents"))

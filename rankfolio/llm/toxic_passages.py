@@ -36,8 +36,6 @@ LEXICON_TOKENS = 20_000
 STEM_BYTES = (4, 5, 6)
 HELD_OUT = (5, 0)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = 1
 
@@ -55,7 +53,7 @@ class Lexicon:
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Codes of every word and of its stems, the offsets of each text's words, word starts and ends."""
-    data = _LOWER[data]
+    data = at.LOWER[data]
     starts, ends, texts = at.words(data, offsets, _KINDS)
     stems = [at.word_codes(data, starts, np.minimum(ends, starts + k)) ^ np.uint64(k) for k in STEM_BYTES]
     return [at.word_codes(data, starts, ends), *stems], texts, starts, ends

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfolio.llm import (exact_index, host_rules, near_copies, packing, quality_model, substring_cover,
+from rankfolio.llm import (exact_index, host_rules, near_copies, packing, pieces, quality_model, substring_cover,
                            substring_suffix, toxic_passages, warc)
 
 
@@ -55,3 +57,9 @@ def pages_archived(spark: SparkSession, landed_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The training sequence that every part of every document goes to."""
     return packing.pack_documents(_table(spark, landed_dir, "documents"))
+
+
+def piece_segmentations(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The two best segmentations of every document into pieces of the vocabulary in ``TOKENIZER_DIR``."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(_table(spark, landed_dir, "documents"), model_file)

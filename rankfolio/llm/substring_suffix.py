@@ -157,7 +157,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col:
     stretches = shared.groupBy("prefix", "whole").agg(F.count("*").alias("n"), F.min(tag).alias("tag"))
     open_prefixes = (stretches.groupBy("prefix").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
                      .where("kinds > 1 and least = 1").select("prefix", F.lit(True).alias("open")))
-    ranked = (shared.join(stretches, ["prefix", "whole"]).join(open_prefixes, "prefix", "left")
+    # prefixes meet before the single samples do, so that a common prefix isn't a hot key
+    stretches = stretches.join(open_prefixes, "prefix", "left")
+    ranked = (shared.join(stretches, ["prefix", "whole"])
               .select("id", "first", "more", "prefix", (F.col("n") > 1).alias("repeated"),
                       (F.col("open").isNotNull() & ((F.col("n") == 1) | (tag == F.col("tag")))).alias("undecided"))
               .where("repeated or undecided"))

@@ -74,7 +74,7 @@ def _windows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         ids = rows.column("id").to_numpy(zero_copy_only=False)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[row]), pa.array(position - texts[row]), at.signed(_sequence_codes(words, n)[position]),
-             at.signed(at.mix(words[position], words[position + n - 1]))],
+             pa.array((at.mix(words[position], words[position + n - 1]) >> np.uint64(33)).astype(np.int32))],
             names=["id", "first", "window", "ends"])
 
 
@@ -125,19 +125,20 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW_WORDS, id_col: str
 
     anchors = scratch.write(
         known.mapInArrow(lambda b: _anchors(b, n), f"id {id_type}, anchor long, core long"), "anchors")
-    shared = (anchors.groupBy("core").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-              .select("core"))
+    # stored before it is joined, so that Spark can split what joins a common passage
+    shared = scratch.write(anchors.groupBy("core").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                           .where("a < b").select("core"), "cores")
     hits = scratch.write(anchors.join(shared, "core", "left_semi").select("id", "anchor"), "hits")
-    scratch.drop("anchors")
+    scratch.drop("anchors", "cores")
 
     near = hits.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     windows = scratch.write(known.join(near, "id").mapInArrow(
-        lambda b: _windows(b, n), f"id {id_type}, first long, window long, ends long"), "windows")
+        lambda b: _windows(b, n), f"id {id_type}, first long, window long, ends int"), "windows")
     scratch.drop("hits")
-    earliest = (windows.groupBy("window", "ends").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-                .where("a < b").select("window", "ends", "a"))
+    earliest = scratch.write(windows.groupBy("window", "ends").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                             .where("a < b").select("window", "ends", "a"), "earliest")
     later = scratch.write(windows.join(earliest, ["window", "ends"]).where("id > a").select("id", "first"), "later")
-    scratch.drop("windows")
+    scratch.drop("windows", "earliest")
 
     starts = later.groupBy("id").agg(F.collect_list("first").alias("starts"))
     out = f"id {id_type}, n_words long, n_removed long, kept_sha256 string" + (", kept_text string" if with_text else "")

@@ -35,29 +35,30 @@ def normalised(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def plan_directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def directory_bits(entries: int, capacity: int) -> int:
+    """Leading hash bits the directory looks at: enough for even buckets, and four more for uneven ones."""
+    return min(MAX_DEPTH, max(0, (entries // capacity).bit_length()) + 4)
+
+
+def plan_directory(entries: DataFrame, bits: int, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """The directory of an extendible hash: ``slot`` (leading hash bits) to ``bucket`` and its ``depth``.
 
     A bucket covers all slots that share its first ``depth`` bits. It splits
-    while it holds more than ``capacity`` distinct hashes, to ``MAX_DEPTH`` at
-    most.
+    while it holds more than ``capacity`` distinct hashes, to ``bits`` at most.
     """
-    slots = (entries.select("key").distinct().groupBy(_slot(F.col("key")).alias("slot"))
+    slots = (entries.select("key").distinct().groupBy(_slot("key", bits).alias("slot"))
              .agg(F.count("*").alias("n")))
-    levels = (slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth"))
-              .withColumn("prefix", _prefix("slot", "depth")))
+    first = F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)")
+    levels = (slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+              .withColumn("prefix", first))
     fitting = (levels.groupBy("depth", "prefix").agg(F.sum("n").alias("held"))
-               .where((F.col("held") <= capacity) | (F.col("depth") == MAX_DEPTH)).select("depth", "prefix"))
+               .where((F.col("held") <= capacity) | (F.col("depth") == bits)).select("depth", "prefix"))
     return (levels.join(fitting, ["depth", "prefix"]).groupBy("slot").agg(F.min("depth").alias("depth"))
-            .select("slot", "depth", (_prefix("slot", "depth") * (MAX_DEPTH + 1) + F.col("depth")).alias("bucket")))
-
-
-def _slot(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 64 - MAX_DEPTH)
+            .select("slot", "depth", (first * (MAX_DEPTH + 1) + F.col("depth")).alias("bucket")))
 
 
-def _prefix(slot: str, depth: str) -> Column:
-    return F.expr(f"shiftleft(shiftright({slot}, {MAX_DEPTH} - {depth}), {MAX_DEPTH} - {depth})")
+def _slot(key: str, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits)
 
 
 def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,9 +76,10 @@ def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = texts.select("id", "body", hash_text(F.col("body")).cast("long").alias("key"))
 
     entries = scratch.write(keyed.select("id", "key", F.sha2("body", 256).alias("digest")), "entries")
-    directory = plan_directory(entries, capacity)
+    bits = directory_bits(entries.count(), capacity)
+    directory = plan_directory(entries, bits, capacity)
     index = scratch.write(
-        entries.withColumn("slot", _slot(F.col("key"))).join(directory.select("slot", "bucket"), "slot").drop("slot")
+        entries.withColumn("slot", _slot("key", bits)).join(directory.select("slot", "bucket"), "slot").drop("slot")
         .groupBy("bucket", "key").agg(F.count("*").alias("n")).repartitionByRange("bucket", "key"), "index")
     chained = index.where("n > 1").select("key")
 

@@ -149,28 +149,31 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col:
 
     samples = scratch.write(texts.mapInArrow(
         lambda b: _sampled_suffixes(b, length), f"id {id_type}, first long, more int, prefix long, whole long"), "samples")
-    shared = samples.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    shared = scratch.write(samples.join(shared, "prefix", "left_semi"), "shared")
-    scratch.drop("samples")
+    # ranks are stored before they are joined, so that Spark can split what joins a common one
+    prefixes = scratch.write(samples.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix"),
+                             "prefixes")
+    shared = scratch.write(samples.join(prefixes, "prefix", "left_semi"), "shared")
+    scratch.drop("samples", "prefixes")
 
     tag = F.xxhash64("id", "first")
     stretches = shared.groupBy("prefix", "whole").agg(F.count("*").alias("n"), F.min(tag).alias("tag"))
     open_prefixes = (stretches.groupBy("prefix").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
                      .where("kinds > 1 and least = 1").select("prefix", F.lit(True).alias("open")))
     # prefixes meet before the single samples do, so that a common prefix isn't a hot key
-    stretches = stretches.join(open_prefixes, "prefix", "left")
+    stretches = scratch.write(stretches.join(open_prefixes, "prefix", "left"), "stretches")
     ranked = (shared.join(stretches, ["prefix", "whole"])
               .select("id", "first", "more", "prefix", (F.col("n") > 1).alias("repeated"),
                       (F.col("open").isNotNull() & ((F.col("n") == 1) | (tag == F.col("tag")))).alias("undecided"))
               .where("repeated or undecided"))
     ranked = scratch.write(ranked, "ranked")
-    scratch.drop("shared")
+    scratch.drop("shared", "stretches")
 
     undecided = (ranked.where("undecided").groupBy("id")
                  .agg(F.collect_list(F.struct("first", "more", "prefix")).alias("spans")))
     strings = scratch.write(texts.join(undecided, "id").mapInArrow(
         lambda b: _undecided_strings(b, length), f"id {id_type}, first long, prefix long, full long"), "strings")
-    twice = strings.groupBy("prefix", "full").agg(F.count("*").alias("n")).where("n > 1").select("prefix", "full")
+    twice = scratch.write(strings.groupBy("prefix", "full").agg(F.count("*").alias("n")).where("n > 1")
+                          .select("prefix", "full"), "twice")
     spans = (strings.join(twice, ["prefix", "full"], "left_semi").select("id", "first", F.lit(0).alias("more"))
              .unionByName(ranked.where("repeated").select("id", "first", "more"))
              .groupBy("id").agg(F.collect_list(F.struct("first", "more")).alias("spans")))

@@ -137,8 +137,8 @@ def fit(rows: DataFrame) -> Lexicon:
               .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
     prior = F.col("n") * (PRIOR_DOCS / (docs[True] + docs[False]))
     toxic, clean = F.col("toxic") + prior, F.col("n") - F.col("toxic") + prior
-    odds = (F.log(toxic / (F.lit(docs[True] + PRIOR_DOCS) - toxic))
-            - F.log(clean / (F.lit(docs[False] + PRIOR_DOCS) - clean)))
+    odds = (F.log(toxic / (F.lit(docs[True] + PRIOR_DOCS + 0.5) - toxic))
+            - F.log(clean / (F.lit(docs[False] + PRIOR_DOCS + 0.5) - clean)))
     found = (counts.select("code", odds.alias("odds"), F.sqrt(1 / toxic + 1 / clean).alias("error"))
              .withColumn("score", F.col("odds") - STANDARD_ERRORS * F.col("error"))
              .where((F.col("odds") >= LEAST_ODDS) & (F.col("score") > 0))

@@ -7,6 +7,9 @@ payload of a record that isn't wanted is neither inflated nor decoded. Written
 files note each record's compressed length in the gzip extra field ``sl``, so
 such records are skipped by a seek; files without it are read through.
 
+Spark plans the scan of a loaded DataFrame once, with the filters of its first
+use. Call ``load`` again for a query with other filters.
+
 Files are opened through Arrow's file systems, so folders may be local, HDFS
 or object-store addresses.
 """

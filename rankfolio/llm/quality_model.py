@@ -20,7 +20,7 @@ from rankfolio.llm.training_rows import in_fold, training_rows
 
 BUCKETS = 1 << 18
 EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.5, 1.0
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 0.5, 0.1
 HELD_OUT = (3, 1)
 
 _KINDS = np.full(256, 2, np.uint8)

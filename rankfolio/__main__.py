@@ -1,6 +1,6 @@
 """Command line: run one job on a landed folder and write its result as Parquet.
 
-    python -m rankfolio reports.momentum_band_sweep /data/landed /data/out/sweep
+    python -m rankfolio reports.trend_band_sweep /data/landed /data/out/sweep
     python -m rankfolio adjusted.period_returns /data/landed /data/out/q --param frequency=quarterly
 
 The job is ``<module>.<function>`` under ``rankfolio.plans``; ``--param``
@@ -18,7 +18,7 @@ from rankfolio.session import build_session
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="rankfolio", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="<module>.<function> under rankfolio.plans, e.g. reports.momentum_band_sweep")
+    parser.add_argument("job", help="<module>.<function> under rankfolio.plans, e.g. reports.trend_band_sweep")
     parser.add_argument("landed_dir", help="folder holding the landed <table>.parquet files")
     parser.add_argument("output", help="where to write the result as Parquet")
     parser.add_argument("--param", action="append", default=[], help="keyword argument as name=value")

@@ -72,10 +72,12 @@ def absolute_statistics(perf: DataFrame, key: Sequence[str], periods_per_year: i
 
 
 def holding_period_statistics(perf: DataFrame, key: Sequence[str], log_ret: str = "portfolio_log_return") -> DataFrame:
-    """Mean and sample deviation of per-period log returns, and the mean as a simple return."""
+    """Mean and sample deviation of per-period log returns, and the mean as a simple return.
+
+    Periods without a return are left out; a key that has no others keeps its row, with NULL statistics.
+    """
     r = F.col(log_ret)
-    out = perf.where(r.isNotNull()).groupBy(*key).agg(F.avg(r).alias("mean_log_return"),
-                                                      F.stddev_samp(r).alias("stddev_log_return"))
+    out = perf.groupBy(*key).agg(F.avg(r).alias("mean_log_return"), F.stddev_samp(r).alias("stddev_log_return"))
     return out.select(*key, "mean_log_return", (F.exp("mean_log_return") - 1).alias("mean_simple_return"),
                       "stddev_log_return")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def lagged_momentum(asset: str, idx: str, value: str, long_window: int = 12, short_window: int = 1) -> Column:
+def lagged_trend(asset: str, idx: str, value: str, long_window: int = 12, short_window: int = 1) -> Column:
     """Sum of r[t-L .. t-1] minus sum of r[t-S .. t-1], i.e. r[t-L .. t-S-1].
 
     NULL unless all L returns r[t-L .. t-1] exist (the notebook preset: the
@@ -24,7 +24,7 @@ def lagged_momentum(asset: str, idx: str, value: str, long_window: int = 12, sho
     return F.when(complete, F.sum(value).over(long_w) - F.coalesce(F.sum(value).over(short_w), F.lit(0.0)))
 
 
-def current_momentum(asset: str, idx: str, value: str, window: int = 12, skip: int = 1, step: int = 1) -> Column:
+def current_trend(asset: str, idx: str, value: str, window: int = 12, skip: int = 1, step: int = 1) -> Column:
     """Sum of r[t-W+1 .. t] minus sum of r[t-S+1 .. t], i.e. r[t-W+1 .. t-S].
 
     NULL unless all W returns r[t-W+1 .. t] exist (the module preset: no lag

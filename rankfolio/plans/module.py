@@ -31,7 +31,7 @@ from rankfolio.operators.portfolio import (
 )
 from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
-from rankfolio.operators.signals import current_momentum
+from rankfolio.operators.signals import current_trend
 from rankfolio.sources.landed import read_landed
 
 
@@ -146,7 +146,7 @@ class ModuleBacktest:
         grid = tickers.select("ticker", F.explode(F.sequence(lo, hi, F.lit(self.p.freq.step))).alias("_idx"))
         dense = grid.join(self.sums, ["ticker", "_idx"], "left").withColumn(
             "log_return", F.coalesce(F.col("log_return"), F.lit(0.0)))
-        sig = current_momentum("ticker", "_idx", "log_return", self.p.window, self.p.skip, self.p.freq.step)
+        sig = current_trend("ticker", "_idx", "log_return", self.p.window, self.p.skip, self.p.freq.step)
         return dense.withColumn(self.period_name, self.p.freq.label(F.col("_idx"))).withColumn("signal", sig)
 
     @property
@@ -239,7 +239,7 @@ def monthly_panel_b(spark: SparkSession, landed_dir: str, params: ModuleParams =
     return backtest(spark, landed_dir, params).panel.select("ticker", "month", "log_return")
 
 
-def momentum_signal_b(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> DataFrame:
+def trend_signal_b(spark: SparkSession, landed_dir: str, params: ModuleParams = ModuleParams()) -> DataFrame:
     """12-1 signal per ticker and month on the zero-filled panel (defined from the twelfth month)."""
     sig = backtest(spark, landed_dir, params).signal
     return sig.where(F.col("signal").isNotNull()).select("ticker", "month", "signal")

@@ -1,4 +1,4 @@
-"""Notebook-preset momentum backtest over the vendor daily file.
+"""Notebook-preset trend backtest over the vendor daily file.
 
 Chain: adjusted daily returns -> monthly panel (NULL for missing months,
 prices carried two months) -> lagged 12-1 signal -> age and price gates ->
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.functions.periods import month_end_from_index, month_index
+from rankfolio.functions.returns import finite_or_null
 from rankfolio.operators.adjust import adjusted_daily
 from rankfolio.operators.portfolio import (
     band_grid,
@@ -31,7 +32,7 @@ from rankfolio.operators.portfolio import (
 )
 from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
-from rankfolio.operators.signals import carried_forward, lagged_momentum
+from rankfolio.operators.signals import carried_forward, lagged_trend
 from rankfolio.sources.landed import read_landed
 
 PERFORMANCE_COLUMNS = ["lo", "hi", "month", "portfolio_simple_return", "portfolio_log_return",
@@ -97,7 +98,7 @@ class NotebookBacktest:
             m = m.join(self.universe.select("asset_id").distinct(), "asset_id", "left_semi")
         if self.p.clip_log_return is not None:
             c = float(self.p.clip_log_return)
-            lr = F.col("log_return")
+            lr = finite_or_null(F.col("log_return"))
             m = m.withColumn("log_return", F.when(lr.isNotNull(), F.least(F.greatest(lr, F.lit(-c)), F.lit(c))))
         return m
 
@@ -123,14 +124,14 @@ class NotebookBacktest:
             panel = panel.join(births, "asset_id").withColumn("first_listed", F.col("_birth")).drop("_birth")
         panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
                              "log_return", "month_price", "first_listed")
-        sig = lagged_momentum("asset_id", "m", "log_return", self.p.long_window, self.p.short_window)
+        sig = lagged_trend("asset_id", "m", "log_return", self.p.long_window, self.p.short_window)
         return panel.withColumn("signal", sig)
 
     def eligibility(self):
         """Age, price and signal gates of the notebook preset as one condition."""
         p = self.p
         return (F.col("signal").isNotNull()
-                & (F.col("first_listed") <= F.add_months(F.col("month"), -p.investable_birth_periods))
+                & (F.col("first_listed") <= F.last_day(F.add_months(F.col("month"), -p.investable_birth_periods)))
                 & F.col("month_price").isNotNull()
                 & (F.col("month_price") >= F.lit(float(p.min_include_price))))
 

@@ -41,7 +41,7 @@ def monthly_panel_a(spark: SparkSession, landed_dir: str, params: NotebookParams
                                                             "first_listed")
 
 
-def momentum_signal_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+def trend_signal_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Lagged 12-1 signal per asset and month (NULL rows dropped)."""
     sig = backtest(spark, landed_dir, params).signal
     return sig.where(F.col("signal").isNotNull()).select("asset_id", "month", "signal")
@@ -71,7 +71,7 @@ def portfolio_performance_a(spark: SparkSession, landed_dir: str,
     return backtest(spark, landed_dir, params).performance().select(*PERFORMANCE_COLUMNS)
 
 
-def momentum_band_sweep(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
+def trend_band_sweep(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Notebook-preset performance of every band in ``params.bands`` (deciles by default)."""
     return portfolio_performance_a(spark, landed_dir, params)
 
@@ -157,7 +157,7 @@ def band_strategy_statistics(spark: SparkSession, landed_dir: str) -> DataFrame:
     Both statistics read the same band series, so it is written once (bands
     x months rows) rather than recomputed by each.
     """
-    perf = lineage_cut(momentum_band_sweep(spark, landed_dir), "band_performance")
+    perf = lineage_cut(trend_band_sweep(spark, landed_dir), "band_performance")
     hp = metrics.holding_period_statistics(perf, KEY)
     ab = metrics.absolute_statistics(perf, KEY)
     return hp.join(ab, KEY, "full").select(*KEY, "mean_log_return", "mean_simple_return", "stddev_log_return",

@@ -50,10 +50,29 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions present in ``df``; every other key keeps its files."""
+    """Replace only the partitions present in ``df``; every other key keeps its files.
+
+    To empty a key, pass one row for it whose other columns are NULL (see ``emptied``).
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return read_stored(df, path)
+
+
+def read_stored(like: DataFrame, path: str) -> DataFrame:
+    """A stored table with the columns and types of ``like``.
+
+    Without declared types, Spark guesses those of partition columns from
+    folder names, and an id such as ``007`` comes back as the number 7.
+    """
+    return like.sparkSession.read.schema(like.schema).parquet(path)
+
+
+def emptied(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row for each key without any in ``rows``, its other columns NULL, so that the key is replaced too."""
+    missing = keys.distinct().join(rows.select(*keys.columns).distinct(), keys.columns, "left_anti")
+    return missing.select(*[F.col(f.name) if f.name in keys.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in rows.schema])
 
 
 def append_new_rows(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rankfolio.operators import metrics
 from rankfolio.operators.portfolio import finish_simple, hold_next_formation, simple_return_by_band
 from rankfolio.operators.resample import fill_gaps
-from rankfolio.operators.signals import carried_forward, current_momentum, lagged_momentum
+from rankfolio.operators.signals import carried_forward, current_trend, lagged_trend
 
 
 def _months(spark):
@@ -17,7 +17,7 @@ def _months(spark):
 
 
 def test_lagged_signal_needs_twelve_prior_returns(spark):
-    df = _months(spark).withColumn("s", lagged_momentum("asset", "m", "r", 12, 1))
+    df = _months(spark).withColumn("s", lagged_trend("asset", "m", "r", 12, 1))
     got = {r.m: r.s for r in df.collect()}
     assert all(got[k] is None for k in range(1, 13))
     assert got[13] == pytest.approx(0.66)
@@ -25,7 +25,7 @@ def test_lagged_signal_needs_twelve_prior_returns(spark):
 
 
 def test_current_signal_uses_the_window_ending_now(spark):
-    df = _months(spark).withColumn("s", current_momentum("asset", "m", "r", 12, 1))
+    df = _months(spark).withColumn("s", current_trend("asset", "m", "r", 12, 1))
     got = {r.m: r.s for r in df.collect()}
     assert all(got[k] is None for k in range(1, 12))
     assert got[12] == pytest.approx(0.66)
@@ -35,7 +35,7 @@ def test_current_signal_uses_the_window_ending_now(spark):
 def test_missing_month_voids_the_signal(spark):
     rows = [(1, k, 0.01) for k in range(1, 15) if k != 5]
     df = spark.createDataFrame(rows, "asset int, m int, r double")
-    got = {r.m: r.s for r in df.withColumn("s", lagged_momentum("asset", "m", "r")).collect()}
+    got = {r.m: r.s for r in df.withColumn("s", lagged_trend("asset", "m", "r")).collect()}
     assert got[13] is None and got[14] is None
 
 

@@ -78,6 +78,7 @@ def _month_bucket(months: int) -> Callable[[Column], Column]:
 MONTHLY = Frequency("monthly", month_index, month_end_from_index, 1, 12)
 QUARTERLY = Frequency("quarterly", _month_bucket(3), month_end_from_index, 3, 4)
 YEARLY = Frequency("yearly", _month_bucket(12), month_end_from_index, 12, 1)
+DAILY = Frequency("daily", day_index, date_from_day_index, 1, 252)
 WEEKLY = Frequency("weekly", lambda d: day_index(week_end_sunday(d)), date_from_day_index, 7, 52)
 
 FREQUENCIES = {f.name: f for f in (MONTHLY, QUARTERLY, YEARLY, WEEKLY)}

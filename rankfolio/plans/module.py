@@ -19,7 +19,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import MONTHLY, Frequency
+from rankfolio.functions.periods import DAILY, MONTHLY, Frequency
 from rankfolio.functions.returns import price_ratio_returns
 from rankfolio.operators.dedupe import first_per_key
 from rankfolio.operators.portfolio import (
@@ -32,7 +32,9 @@ from rankfolio.operators.portfolio import (
 from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import current_trend
+from rankfolio.sinks import lineage_cut
 from rankfolio.sources.landed import read_landed
+from rankfolio.sources.symbols import symbols
 
 
 def daily_bars(price_bars: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -122,13 +124,22 @@ class ModuleBacktest:
 
     @property
     def period_name(self) -> str:
-        return "week" if self.p.freq.name == "weekly" else "month"
+        return {"weekly": "week", "daily": "day"}.get(self.p.freq.name, "month")
 
     @cached_property
     def sums(self) -> DataFrame:
+        """Summed log return per ticker and period (NULL if none), written once.
+
+        The calendar, the ticker list and the panel all read this small table
+        instead of the price bars.
+        """
         d = self.daily.where(F.col("date") > F.lit(self.p.time_start).cast("timestamp_ntz"))
-        return d.groupBy("ticker", self.p.freq.index(F.to_date("date")).alias("_idx")).agg(
-            F.coalesce(F.sum("log_return"), F.lit(0.0)).alias("log_return"))
+        return lineage_cut(d.groupBy("ticker", self.p.freq.index(F.to_date("date")).alias("_idx")).agg(
+            F.sum("log_return").alias("log_return")), "period_sums")
+
+    def calendar(self, panel: DataFrame) -> DataFrame:
+        """Every period of the backtest, as ``_idx``."""
+        return calendar(panel, "_idx", self.p.freq.step)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -196,7 +207,7 @@ class ModuleBacktest:
         panel, ranked = placed
         held = hold_next_formation(weights.drop(self.period_name), ranked.select("_idx"), "_idx")
         per_band = log_return_by_band(held, panel, "ticker", "_idx")
-        grid = band_grid(calendar(panel, "_idx", self.p.freq.step), "_idx", bands)
+        grid = band_grid(self.calendar(panel), "_idx", bands)
         perf = on_grid(per_band, grid, "_idx", ["portfolio_log_return"])
         perf = compound(perf, "_idx", null_on_missing=False)
         return perf.select("lo", "hi", self.p.freq.label(F.col("_idx")).alias(self.period_name),
@@ -209,6 +220,25 @@ class ModuleBacktest:
         return self.performance(self.reversal_weights(bands), self._by_return, bands)
 
 
+class TradingDayBacktest(ModuleBacktest):
+    """The module preset rebalanced on every trading day; days without a return stay missing.
+
+    Trading days are the dates that have a bar of any ticker. The signal
+    counts in trading days, so weekends and holidays are no gaps.
+    """
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        days = self.calendar(self.sums).withColumn("_day_no", F.row_number().over(Window.orderBy("_idx")))
+        numbered = self.sums.join(F.broadcast(days), "_idx")
+        sig = current_trend("ticker", "_day_no", "log_return", self.p.window, self.p.skip)
+        return numbered.withColumn("signal", sig).withColumn(self.period_name, self.p.freq.label(F.col("_idx"))).drop(
+            "_day_no")
+
+    def calendar(self, panel: DataFrame) -> DataFrame:
+        return panel.select("_idx").distinct()
+
+
 def load_bar_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Daily bar returns of every ticker from the landed price bars."""
     return bar_daily_returns(read_landed(spark, landed_dir, "price_bars"))
@@ -281,3 +311,15 @@ def weekly_band_sweep(spark: SparkSession, landed_dir: str) -> DataFrame:
     from rankfolio.functions.periods import WEEKLY
 
     return backtest(spark, landed_dir, ModuleParams(freq=WEEKLY)).signal_performance()
+
+
+def daily_universe_backtest(spark: SparkSession, landed_dir: str, tickers: Sequence[str] | None = None,
+                            time_start: str = "1970-01-01", bands: Sequence = DECILES) -> DataFrame:
+    """Daily rebalanced backtest of a ticker universe: ``tickers``, or every ticker of the symbol file."""
+    bars = read_landed(spark, landed_dir, "price_bars")
+    if tickers is None:
+        bars = bars.join(symbols(read_landed(spark, landed_dir, "symbol_lines")), "ticker", "left_semi")
+    else:
+        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    params = ModuleParams(time_start=time_start, bands=tuple(bands), freq=DAILY)
+    return TradingDayBacktest(bar_daily_returns(bars), params).signal_performance()

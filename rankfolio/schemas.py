@@ -40,6 +40,7 @@ FIRM_RATIOS = _schema(
     ("book_to_market_ratio", DoubleType()), ("roe", DoubleType()), ("capital_ratio", DoubleType()),
     ("price_to_sales_ratio", DoubleType()),
 )
+SHARE_COUNTS = _schema(("asset_id", LongType()), ("valid_from", DateType()), ("shares_outstanding", LongType()))
 INDEX_DAILY = _schema(("date", DateType()), ("index_code", StringType()), ("simple_return", DoubleType()))
 FUND_BARS = _schema(
     ("ticker", StringType()), ("date", TimestampNTZType()), ("open", DoubleType()), ("high", DoubleType()),
@@ -68,6 +69,7 @@ LANDED = {
     "security_names": SECURITY_NAMES,
     "delistings": DELISTINGS,
     "firm_ratios": FIRM_RATIOS,
+    "share_counts": SHARE_COUNTS,
     "index_daily": INDEX_DAILY,
     "fund_bars": FUND_BARS,
     "price_bars": PRICE_BARS,

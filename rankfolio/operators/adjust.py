@@ -22,26 +22,23 @@ MAIN_EXCHANGES = (1, 2, 3)
 DELISTING_COLUMNS = ("dlret", "dlretx", "dlstcd", "dlprc")
 
 
-def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """Exact distinct rows, shuffled on ``key`` only.
+def one_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, for tables in which rows with equal keys are copies of each other.
 
-    The other columns are gathered into a set per key; ``collect_set``
-    aggregates partially, so copies collapse before the shuffle. Rows that
-    share a key but differ elsewhere all survive.
+    ``first`` of fixed-width columns is a plain hash aggregate: copies
+    collapse before the shuffle, and nothing is sorted.
     """
     rest = [c for c in df.columns if c not in key]
-    grouped = df.groupBy(*key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
-    return grouped.select(*key, F.explode("_rows").alias("_r")).select(
-        *key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
+    return df.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
 
 
 def main_exchange_rows(daily: DataFrame, start: str | dt.date = "1950-01-01") -> DataFrame:
-    """Rows listed on the three main exchanges from ``start`` on, each exact repeat once.
+    """Rows listed on the three main exchanges from ``start`` on, each asset and date once.
 
     Both predicates reach the Parquet scan.
     """
     kept = daily.where(F.col("exchange_code").isin(*MAIN_EXCHANGES) & (F.col("date") >= F.lit(start).cast("date")))
-    return distinct_by_key(kept, ["asset_id", "date"])
+    return one_per_key(kept, ["asset_id", "date"])
 
 
 def attach_delistings(daily: DataFrame, delistings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from rankfolio.sources.landed import read_landed
 
 PROFILED_TABLES = ("security_daily", "security_names", "delistings", "firm_ratios", "index_daily", "fund_bars",
                    "price_bars", "chart_payloads", "symbol_lines", "fetch_log", "macro_obs", "macro_names")
+LONG_TEXTS = ("body",)
 
 
 def table_row_counts(spark: SparkSession, landed_dir: str, tables=PROFILED_TABLES) -> DataFrame:
@@ -24,7 +25,9 @@ def table_row_counts(spark: SparkSession, landed_dir: str, tables=PROFILED_TABLE
         if name not in LANDED:
             raise ValueError(f"unknown table {name!r}")
         df = read_landed(spark, landed_dir, name)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # a long text is told apart by its digest, so bodies are not shuffled
+        same = [F.sha2(c, 256).alias(c) if c in LONG_TEXTS else F.col(c) for c in df.columns]
+        groups = df.groupBy(*same).agg(F.count(F.lit(1)).alias("_n"))
         row = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
                          F.count(F.lit(1)).alias("distinct_rows"))
         row = row.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")

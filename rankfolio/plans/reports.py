@@ -37,13 +37,13 @@ KEY = ["lo", "hi"]
 
 def monthly_panel_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Monthly panel of the notebook preset: summed log returns, carried prices and first listing date."""
-    return backtest(spark, landed_dir, params).panel.select("asset_id", "month", "log_return", "month_price",
-                                                            "first_listed")
+    return backtest(spark, landed_dir, params).signal_panel.select("asset_id", "month", "log_return", "month_price",
+                                                                   "first_listed")
 
 
 def trend_signal_a(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Lagged 12-1 signal per asset and month (NULL rows dropped)."""
-    sig = backtest(spark, landed_dir, params).signal
+    sig = backtest(spark, landed_dir, params).signal_panel
     return sig.where(F.col("signal").isNotNull()).select("asset_id", "month", "signal")
 
 
@@ -126,29 +126,31 @@ def clipped_band_sweep(spark: SparkSession, landed_dir: str, clip: float = 0.8)
     return portfolio_performance_a(spark, landed_dir, NotebookParams(clip_log_return=clip))
 
 
-def drawdown_series(spark: SparkSession, landed_dir: str) -> DataFrame:
+def drawdown_series(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Wealth, running peak and drawdown per band and month."""
-    perf = portfolio_performance_a(spark, landed_dir)
+    perf = portfolio_performance_a(spark, landed_dir, params)
     return metrics.drawdown(perf, KEY, "month").select(*KEY, "month", "wealth", "peak", "drawdown")
 
 
-def rolling_volatility(spark: SparkSession, landed_dir: str, periods_per_year: int = 12) -> DataFrame:
+def rolling_volatility(spark: SparkSession, landed_dir: str, periods_per_year: int = 12,
+                       params: NotebookParams = NotebookParams()) -> DataFrame:
     """Annualised rolling volatility of each band's monthly simple returns, full windows only."""
-    perf = portfolio_performance_a(spark, landed_dir)
+    perf = portfolio_performance_a(spark, landed_dir, params)
     vol = metrics.rolling_std(KEY, "month", "portfolio_simple_return", periods_per_year) * math.sqrt(periods_per_year)
     return perf.select(*KEY, "month", vol.alias("rolling_volatility"))
 
 
 def absolute_statistics(spark: SparkSession, landed_dir: str, periods_per_year: int = 12,
-                        risk_free_rate: float = 0.0) -> DataFrame:
+                        risk_free_rate: float = 0.0, params: NotebookParams = NotebookParams()) -> DataFrame:
     """Geometric annual return, annualised volatility, Sharpe ratio and maximum drawdown per band."""
-    return metrics.absolute_statistics(portfolio_performance_a(spark, landed_dir), KEY, periods_per_year,
+    return metrics.absolute_statistics(portfolio_performance_a(spark, landed_dir, params), KEY, periods_per_year,
                                        risk_free_rate)
 
 
-def holding_period_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
+def holding_period_stats(spark: SparkSession, landed_dir: str,
+                         params: NotebookParams = NotebookParams()) -> DataFrame:
     """Mean and sample deviation of monthly log returns per band, and the mean as a simple return."""
-    return metrics.holding_period_statistics(portfolio_performance_a(spark, landed_dir), KEY)
+    return metrics.holding_period_statistics(portfolio_performance_a(spark, landed_dir, params), KEY)
 
 
 def band_strategy_statistics(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -184,29 +186,39 @@ def benchmark_monthly_returns(spark: SparkSession, landed_dir: str, index_code:
     return index_benchmark_monthly(spark, landed_dir, index_code, time_start)
 
 
-def aligned_benchmark_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Band and index monthly simple returns paired over the months both have."""
-    perf = portfolio_performance_a(spark, landed_dir)
-    return bm.align(perf, benchmark_monthly_returns(spark, landed_dir))
+def aligned_benchmark_returns(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams(),
+                              benchmark: str = "VW_ALL", kind: str = "index") -> DataFrame:
+    """Monthly simple returns of each band and a benchmark, paired over the months both have.
+
+    ``kind`` says where the benchmark comes from: ``index`` for a code of the
+    index file, ``fund`` for a ticker of the fund bars.
+    """
+    perf = portfolio_performance_a(spark, landed_dir, params)
+    monthly = {"index": index_benchmark_monthly, "fund": fund_benchmark_monthly}[kind]
+    return bm.align(perf, monthly(spark, landed_dir, benchmark))
 
 
-def rolling_benchmark_correlation(spark: SparkSession, landed_dir: str, window: int = 12) -> DataFrame:
-    """Rolling correlation of each band with the index over aligned months, full windows only."""
-    aligned = aligned_benchmark_returns(spark, landed_dir)
+def rolling_benchmark_correlation(spark: SparkSession, landed_dir: str, window: int = 12,
+                                  params: NotebookParams = NotebookParams(), benchmark: str = "VW_ALL",
+                                  kind: str = "index") -> DataFrame:
+    """Rolling correlation of each band with a benchmark over aligned months, full windows only."""
+    aligned = aligned_benchmark_returns(spark, landed_dir, params, benchmark, kind)
     corr = metrics.rolling_corr(KEY, "month", "strategy_return", "benchmark_return", window)
     return aligned.select(*KEY, "month", corr.alias("rolling_correlation"))
 
 
-def benchmark_index_levels(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The index compounded from 100 over each band's aligned months, for side-by-side charts."""
-    return bm.benchmark_levels(aligned_benchmark_returns(spark, landed_dir))
+def benchmark_index_levels(spark: SparkSession, landed_dir: str, params: NotebookParams = NotebookParams(),
+                           benchmark: str = "VW_ALL", kind: str = "index") -> DataFrame:
+    """A benchmark compounded from 100 over each band's aligned months, for side-by-side charts."""
+    return bm.benchmark_levels(aligned_benchmark_returns(spark, landed_dir, params, benchmark, kind))
 
 
 def relative_statistics(spark: SparkSession, landed_dir: str, periods_per_year: int = 12,
-                        risk_free_rate: float = 0.0) -> DataFrame:
+                        risk_free_rate: float = 0.0, params: NotebookParams = NotebookParams(),
+                        benchmark: str = "VW_ALL", kind: str = "index") -> DataFrame:
     """Beta, correlation, annualised means, Jensen alpha, tracking error and information ratio per band."""
-    return metrics.relative_statistics(aligned_benchmark_returns(spark, landed_dir), KEY, periods_per_year,
-                                       risk_free_rate)
+    return metrics.relative_statistics(aligned_benchmark_returns(spark, landed_dir, params, benchmark, kind), KEY,
+                                       periods_per_year, risk_free_rate)
 
 
 LONG_SHORT_PARAMS = NotebookParams(time_start="2000-01-01")

@@ -57,7 +57,13 @@ def test_copies_collapse_before_the_daily_shuffle(spark, sf001):
 
     plan = _plan(main_exchange_rows(read_landed(spark, sf001, "security_daily")))
     before_exchange = plan[plan.index("Exchange hashpartitioning(asset_id"):]
-    assert "partial_collect_set" in before_exchange
+    assert "HashAggregate" in before_exchange and "partial_first" in before_exchange
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_dense_panel_reads_the_bars_once(spark, sf001):
+    plan = _plan(module.monthly_panel_b(spark, sf001))
+    assert "price_bars" not in plan  # all branches read the written period sums
 
 
 def test_a_block_of_copies_counts_once(spark, sf001):

@@ -16,9 +16,10 @@ shuffle, so one text that fills a third of the table is a few rows a task.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.scratch import Scratch
@@ -26,6 +27,16 @@ from rankfolio.scratch import Scratch
 BUCKET_ENTRIES = 1_000_000
 MAX_DEPTH = 20
 
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter."
+#: A filter of 4 MB for any number of keys. Past 4 million keys it lets more texts through, and the join still decides.
+PREFILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    _BLOOM + "applicationSideScanSizeThreshold": "0",
+    _BLOOM + "creationSideThreshold": str(2**62),
+    _BLOOM + "expectedNumItems": "4000000",
+    _BLOOM + "numBits": str(2**25),
+}
+
 
 def normalised(text: Column) -> Column:
     """The text with A to Z in lower case and other characters untouched; null counts as empty."""
@@ -61,6 +72,19 @@ def _slot(key: str, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits)
 
 
+@contextmanager
+def _prefiltered_joins(spark: SparkSession) -> Iterator[None]:
+    """Joins run inside test their larger side against a Bloom filter of the other's keys before moving it."""
+    before = {name: spark.conf.get(name, None) for name in PREFILTER}
+    for name, value in PREFILTER.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = BUCKET_ENTRIES, hash_text: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """For every row, which document of its group of equal texts stays: the one with the largest id.
@@ -86,8 +110,10 @@ def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = (keyed.join(chained, "key", "left_semi").groupBy("key", "body")
               .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
               .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"))
+    with _prefiltered_joins(docs.sparkSession):
+        groups = scratch.write(groups, "groups")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return (entries.join(scratch.write(groups, "groups"), ["key", "digest"], "left")
+    return (entries.join(groups, ["key", "digest"], "left")
             .select(F.col("id").alias("doc_id"), keep.alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                     F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256")))

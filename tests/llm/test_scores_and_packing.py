@@ -114,3 +114,30 @@ def test_best_segmentations_against_all(spark):
             want = sorted(all_scores((" " + texts[r.doc_id]).encode()), reverse=True)[:4]
             assert np.allclose([r.score, *[r.score - o.loss for o in r.others]], want)
     assert {r.doc_id: r.text for r in pieces.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_spaces_use_the_pieces_made_for_them(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no vocabulary files")
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    known = pieces.load_vocabulary(file)
+    ordinary = {i for i in range(model.get_piece_size())
+                if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))}
+    assert ordinary <= set(known.ids.tolist())
+    by_text = {bytes([int(model.id_to_piece(i)[3:5], 16)]): float(known.scores[i])
+               for i in range(model.get_piece_size()) if model.is_byte(i)}
+    by_text |= {model.id_to_piece(i).replace("▁", " ").encode(): float(known.scores[i]) for i in ordinary}
+
+    def all_scores(raw):
+        return [by_text[raw[:k]] + s for k in range(1, len(raw) + 1) if raw[:k] in by_text
+                for s in all_scores(raw[k:])] if raw else [0.0]
+
+    texts = ["in 2024", "a    b", "  x  2 ", "ñ ç", "   "]
+    docs = spark.createDataFrame([(i, t, None, "h") for i, t in enumerate(texts)], DOCS)
+    for r in pieces.encode(docs, file, 4).collect():
+        assert r.pieces == model.encode(texts[r.doc_id])
+        want = sorted(all_scores((" " + texts[r.doc_id]).encode()), reverse=True)[:4]
+        assert np.allclose([r.score, *[r.score - o.loss for o in r.others]], want)

@@ -7,7 +7,7 @@ executor never repeats earlier stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.llm.exact_index import keep_last_copy
@@ -18,6 +18,24 @@ from rankfolio.llm.substring_suffix import remove_repeated_strings
 from rankfolio.scratch import Scratch
 
 
+ROW = "row_in_stage"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for every row, stored so that each read finds the same numbers.
+
+    Document ids may be missing or repeat, so verdicts go back to rows by this number.
+    """
+    return Scratch(docs.sparkSession).write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """The row of every group that ``chosen``, an aggregate of structs ending in the row's number, picks."""
+    picked = (rows.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(chosen.alias("chosen"))
+              .select(F.col("chosen")[ROW].alias(ROW)))
+    return rows.join(picked, ROW, "left_semi").drop(ROW)
+
+
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
@@ -28,8 +46,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, landed_dir: str) -> Data
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
-    """One document of every group of equal texts."""
-    return _only_kept(docs, keep_last_copy(docs))
+    """One row of every group of equal texts: one with the largest id, or without an id if none has one."""
+    rows = _numbered(docs)
+    groups = keep_last_copy(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", ROW)))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
@@ -39,9 +59,10 @@ def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFr
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents without the long strings that occur more than once; a document with no word left goes."""
-    cut = remove_repeated_strings(docs, with_text=True).select("doc_id", "n_removed", "kept_text")
-    kept = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return (docs.join(cut, "doc_id").withColumn("text", kept)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    rows = _numbered(docs).withColumnRenamed("doc_id", "known_id")
+    cut = remove_repeated_strings(rows, id_col=ROW, with_text=True, carried=["known_id", *others])
+    return (cut.withColumns({"doc_id": F.col("known_id"), "text": F.col("kept_text")})
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))
 

@@ -22,7 +22,7 @@ Ranks are 64-bit fingerprints; a removal always rests on two of them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +105,8 @@ def _undecided_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
                  at.signed(full)], names=["id", "first", "prefix", "full"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, with_text: bool,
+         carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in at.slices(batches):
         spans, row = at.list_column(rows.column("spans"))
         first = spans.field("first").to_numpy() + offsets[row]
@@ -122,21 +123,25 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, with_text: bool) -> Ite
             piece = (piece[~gone[offsets[i]:offsets[i + 1]]] if n else piece).tobytes()
             kept.append(hashlib.sha256(piece).hexdigest())
             if with_text:
-                texts.append(piece.decode("utf-8", "ignore"))
+                texts.append(piece.decode("utf-8", "ignore").encode() if n else piece)
         columns = [rows.column("id"), pa.array(np.diff(offsets)), pa.array(removed.astype(np.int64)),
                    pa.array(runs.astype(np.int64)), pa.array(kept, pa.string())]
         names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         if with_text:
-            columns, names = columns + [pa.array(texts, pa.string())], names + ["kept_text"]
+            # unsafe, so that an untouched text comes back as it was even if it isn't valid UTF-8
+            columns.append(pa.array(texts, pa.binary()).cast(pa.string(), safe=False))
+            names.append("kept_text")
+        columns, names = columns + [rows.column(f"carried_{c}") for c in carried], names + list(carried)
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col: str = "doc_id",
-                            text_col: str = "text", with_text: bool = False) -> DataFrame:
+                            text_col: str = "text", with_text: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Each document's bytes left after removing every string of ``length`` bytes that occurs more than once.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, if asked
-    for, ``kept_text`` (a character cut in half is dropped). A null text is
+    for, ``kept_text`` (a character cut in half is dropped) and the ``carried``
+    columns of the same row. A null text is
     empty; texts shorter than ``length`` keep everything; rows that repeat an
     id count as further texts of that id; a row with a null id keeps its text
     but makes others' copies of it count as repeated. Other columns are
@@ -179,5 +184,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col:
              .groupBy("id").agg(F.collect_list(F.struct("first", "more")).alias("spans")))
     out = f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     out += ", kept_text string" if with_text else ""
-    return (texts.join(spans, "id", "left").mapInArrow(lambda b: _cut(b, length, with_text), out)
+    out += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       *[F.col(c).alias(f"carried_{c}") for c in carried])
+    return (rows.join(spans, "id", "left").mapInArrow(lambda b: _cut(b, length, with_text, carried), out)
             .withColumnRenamed("id", "doc_id"))

@@ -36,13 +36,11 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFram
     return rows.join(picked, ROW, "left_semi").drop(ROW)
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose source does."""
-    return _only_kept(docs, apply_rules(docs))
+    rows = _numbered(docs)
+    kept = apply_rules(rows, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
@@ -53,8 +51,10 @@ def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
-    return _only_kept(docs, near_copy_groups(docs))
+    """One row of every group of near copies: one with the smallest id, or without an id if none has one."""
+    rows = _numbered(docs)
+    groups = near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", ROW)))
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:

@@ -20,13 +20,17 @@ def stage(spark, name, rows):
 
 
 TEXTS = [made_up_text(i) for i in range(5)]
+NEAR = TEXTS[0] + " end"
 
 
 @pytest.mark.parametrize("name, rows, want", [
+    ("quality rules", [(1, TEXTS[0]), (1, "short"), (None, TEXTS[1]), (None, "short")], [(1, TEXTS[0]), (None, TEXTS[1])]),
     ("exact copies",
      [(1, TEXTS[0]), (1, TEXTS[0]), (2, TEXTS[1]), (3, TEXTS[1]), (None, TEXTS[1]), (None, TEXTS[2]), (None, TEXTS[2]),
       (None, TEXTS[3]), (3, TEXTS[4])],
      [(1, TEXTS[0]), (3, TEXTS[1]), (None, TEXTS[2]), (None, TEXTS[3]), (3, TEXTS[4])]),
+    ("near copies", [(1, TEXTS[0]), (2, NEAR), (None, NEAR), (None, TEXTS[1]), (2, TEXTS[2]), (2, TEXTS[3])],
+     [(1, TEXTS[0]), (None, TEXTS[1]), (2, TEXTS[2]), (2, TEXTS[3])]),
     ("repeated strings",
      [(1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (2, "a" + TEXTS[3]), (2, "b" + TEXTS[3]), (2, "short"), (2, "short")],
      [(1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (2, "a"), (2, "b"), (2, "short"), (2, "short")]),
@@ -36,7 +40,7 @@ def test_only_rejected_rows_go(spark, name, rows, want):
 
 
 def test_repeated_rows_reach_the_packed_sequences(spark, scratch):
-    rows = [(1, TEXTS[0]), (1, TEXTS[0]), (2, TEXTS[1])]
+    rows = [(1, TEXTS[0]), (1, TEXTS[0]), (2, TEXTS[1]), (None, TEXTS[2])]
     spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], DOCS).write.parquet(f"{scratch}/documents.parquet")
     packed = corpus_pipeline.run(spark, scratch).collect()
-    assert sorted((str(r.doc_id), r.n_words) for r in packed) == [("1", 120), ("2", 120)]
+    assert sorted((str(r.doc_id), r.n_words) for r in packed) == [("1", 120), ("2", 120), ("None", 120)]

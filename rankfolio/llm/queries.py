@@ -60,6 +60,9 @@ def packed_sequences(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The two best segmentations of every document into pieces of the vocabulary in ``TOKENIZER_DIR``."""
+    """The two best segmentations of every document into pieces of the vocabulary in ``TOKENIZER_DIR``.
+
+    The best one is decoded again, and the digest of its text returned.
+    """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode(_table(spark, landed_dir, "documents"), model_file)
+    return pieces.encode(_table(spark, landed_dir, "documents"), model_file, with_digest=True)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rankfolio.llm import pieces, toxic_passages
+from rankfolio.llm import pieces, queries, toxic_passages
 from rankfolio.llm.host_rules import apply_rules
 from rankfolio.llm.packing import pack_documents
 from rankfolio.llm.quality_model import score_quality
@@ -141,3 +141,13 @@ def test_spaces_use_the_pieces_made_for_them(spark):
         assert r.pieces == model.encode(texts[r.doc_id])
         want = sorted(all_scores((" " + texts[r.doc_id]).encode()), reverse=True)[:4]
         assert np.allclose([r.score, *[r.score - o.loss for o in r.others]], want)
+
+
+def test_documents_come_back_from_their_pieces(spark, scratch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no vocabulary files")
+    texts = ["in 2024", "  a    b\n\t", "", None, "漢☃ ñ", " "]
+    docs = spark.createDataFrame([(i, t, None, "h") for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.text_sha256 for r in queries.piece_segmentations(spark, scratch).collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}

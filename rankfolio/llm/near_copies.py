@@ -35,8 +35,9 @@ SIMILARITY_PERCENT = 80
 PERMUTATIONS = 64
 BAND_VALUES = 4
 BLOCK_SHINGLES = 2_000_000
-#: Signature agreement below which a pair can't reach the threshold, as a distance from it: four standard deviations.
-SLACK = 0.14
+#: Signature agreement below which a pair can't reach the threshold, as a distance from it: six standard deviations,
+#: so that fewer pairs at the threshold fail here than share no band.
+SLACK = 0.22
 
 _RNG = np.random.default_rng(11)
 _ODD = _RNG.integers(0, 2**63, 2 * PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

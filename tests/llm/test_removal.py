@@ -4,11 +4,12 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rankfolio.llm.exact_index import keep_last_copy
-from rankfolio.llm.near_copies import near_copy_groups
+from rankfolio.llm.near_copies import _across_groups, near_copy_groups
 from rankfolio.llm.substring_cover import COVERS, remove_repeated_passages
 from rankfolio.llm.substring_suffix import remove_repeated_strings
 
@@ -104,3 +105,12 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (remove_repeated_strings, remove_repeated_passages, keep_last_copy, near_copy_groups):
         assert operator(none).collect() == []
+
+
+def test_links_across_groups_survive_unlucky_signatures():
+    same = np.arange(10, dtype=np.uint64).tobytes()
+    unlucky = bytes([1] * 48 + [0] * 80)
+    rows = pa.table({"id": [1, 2], "root": [1, 2], "block": [0, 0], "codes": [same, same],
+                     "sketch": [bytes(128), unlucky], "bands": [[5] * 32] * 2})
+    links = _across_groups(tuple(map(pa.scalar, (0, 5, 0, 0))), rows, 80)
+    assert links.to_pylist() == [{"a": 1, "b": 2}]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankfolio.llm import (exact_index, host_rules, near_copies, packing, pieces, quality_model, substring_cover,
-                           substring_suffix, toxic_passages, warc)
+                           substring_suffix, toxic_passages, vector_search, warc)
 
 
 def _table(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,8 @@ def piece_segmentations(spark: SparkSession, landed_dir: str) -> DataFrame:
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_table(spark, landed_dir, "documents"), model_file, with_digest=True)
+
+
+def nearest_vectors(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten vectors most like every hundredth one, by exact integer inner product."""
+    return vector_search.nearest_by_inner_product(_table(spark, landed_dir, "embeddings"), F.col("vec_id") % 100 == 0)

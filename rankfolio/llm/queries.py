@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.llm import (exact_index, host_rules, near_copies, packing, pieces, quality_model, substring_cover,
-                           substring_suffix, toxic_passages, vector_search, warc)
+                           substring_suffix, token_alignment, toxic_passages, vector_search, warc)
 
 
 def _table(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,11 @@ def piece_segmentations(spark: SparkSession, landed_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The ten vectors most like every hundredth one, by exact integer inner product."""
     return vector_search.nearest_by_inner_product(_table(spark, landed_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def tokenizers_aligned(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How two public vocabularies of ``TOKENIZER_DIR`` line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _table(spark, landed_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))[0]

@@ -86,9 +86,3 @@ ADJUSTED_COLUMNS = [
     "asset_id", "date", "ticker", "company_name", "ret", "price", "exchange_code", "log_return_raw",
     "dlret", "dlretx", "dlstcd", "dlprc", "returns_total", "log_return_total",
 ]
-
-
-def adjusted_returns(daily: DataFrame, names: DataFrame, delistings: DataFrame,
-                     start: str | dt.date = "1950-01-01") -> DataFrame:
-    """The stored adjusted daily return table: adjusted rows with point-in-time names."""
-    return point_in_time_names(adjusted_daily(daily, delistings, start), names).select(*ADJUSTED_COLUMNS)

@@ -33,11 +33,16 @@ from rankfolio.operators.portfolio import (
 from rankfolio.operators.ranking import DECILES, band_members, place_and_rank, sort_key
 from rankfolio.operators.resample import calendar, fill_gaps
 from rankfolio.operators.signals import carried_forward, lagged_trend
-from rankfolio.sources.landed import read_landed
+from rankfolio.session import warehouse_dir
+from rankfolio.snapshots import StoredTable, source_state
+from rankfolio.sources.landed import landed_path, read_landed
 
 PERFORMANCE_COLUMNS = ["lo", "hi", "month", "portfolio_simple_return", "portfolio_log_return",
                        "cumulative_log_return", "index_level", "num_holdings"]
 
+#: Landed bytes for each bucket of the stored adjusted returns.
+BUCKET_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class NotebookParams:
@@ -69,9 +74,21 @@ class NotebookParams:
 
 
 def load_adjusted_daily(spark: SparkSession, landed_dir: str, research_start: str = "1950-01-01") -> DataFrame:
-    """Adjusted daily rows (one per asset and date) straight from the landed files."""
-    return adjusted_daily(read_landed(spark, landed_dir, "security_daily"),
-                          read_landed(spark, landed_dir, "delistings"), research_start)
+    """Adjusted daily rows, one per asset and date, from a stored table.
+
+    The table is built on first use and again when a landed file it rests on
+    has changed. It lies in buckets of ``asset_id``, so per-asset aggregates
+    and windows over it need no shuffle.
+    """
+    table = StoredTable(spark, f"{warehouse_dir(spark, landed_dir)}/adjusted_daily/from={research_start}")
+    state, size = source_state(spark, *[landed_path(landed_dir, t) for t in ("security_daily", "delistings")])
+    stored = table.current()
+    if stored is not None and stored.source == state:
+        return table.read()
+    rows = adjusted_daily(read_landed(spark, landed_dir, "security_daily"), read_landed(spark, landed_dir, "delistings"),
+                          research_start)
+    buckets = max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+    return table.replace_bucketed(rows, "asset_id", buckets, state)
 
 
 class NotebookBacktest:

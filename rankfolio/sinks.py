@@ -1,10 +1,9 @@
 """Writing stored tables: whole-table replacement, per-key replacement, and appends.
 
-Stored tables are Parquet folders. Replacing one key's rows uses dynamic
-partition overwrite, so other keys' files are never touched. A job that must
-read the table it replaces first cuts its lineage with a reliable
-``checkpoint()`` into the shared checkpoint folder; Spark then never
-overwrites files the plan is still reading.
+Stored tables are kept as versions (:mod:`rankfolio.snapshots`): rows are
+written first and become the table last. A failed write leaves the old table
+readable, other keys' files are never touched, and a job may read the table
+it replaces.
 """
 
 from __future__ import annotations
@@ -16,37 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.session import checkpoint_dir
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from rankfolio.snapshots import StoredTable
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A stored table exists once a write to it has committed."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") or (
-        path_exists(spark, path) and _has_parquet(spark, path))
+    """Whether anything was stored at ``path``: a version of a table, or plain Parquet files of an earlier release."""
+    table = StoredTable(spark, path)
+    return table.current() is not None or _plain_files(table)
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _plain_files(table: StoredTable) -> bool:
+    return bool(table.files.list(f"{table.path}/*.parquet") or table.files.list(f"{table.path}/*=*"))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table; a rerun on the same input leaves it unchanged."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the whole table; if that fails midway, the old one stays. A rerun on the same input gives the same rows."""
+    return StoredTable(df.sparkSession, path).replace(df, partition_by)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
@@ -54,18 +38,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     To empty a key, pass one row for it whose other columns are NULL (see ``emptied``).
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return read_stored(df, path)
+    table = StoredTable(df.sparkSession, path)
+    if table.current() is None and _plain_files(table):
+        table.replace(df.sparkSession.read.schema(df.schema).parquet(path), partition_by)
+    return table.replace_partitions(df, partition_by)
 
 
-def read_stored(like: DataFrame, path: str) -> DataFrame:
-    """A stored table with the columns and types of ``like``.
-
-    Without declared types, Spark guesses those of partition columns from
-    folder names, and an id such as ``007`` comes back as the number 7.
-    """
-    return like.sparkSession.read.schema(like.schema).parquet(path)
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored table."""
+    table = StoredTable(spark, path)
+    return spark.read.parquet(path) if table.current() is None and _plain_files(table) else table.read()
 
 
 def emptied(keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -75,33 +57,30 @@ def emptied(keys: DataFrame, rows: DataFrame) -> DataFrame:
                             for f in rows.schema])
 
 
-def append_new_rows(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> int:
+def append_new_rows(df: DataFrame, path: str, key: Sequence[str]) -> int:
     """Append the rows of ``df`` whose key is not stored yet; create the table if absent.
 
     Keys compare NULL-safely. Running twice with the same input adds nothing
     the second time. Returns the number of appended rows.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"_s_{k}") for k in key]).distinct()
+    table = StoredTable(spark, path)
+    if table.current() is None and _plain_files(table):
+        table.replace(spark.read.parquet(path))
+    if table.current() is not None:
+        stored = table.read().select(*[F.col(k).alias(f"_s_{k}") for k in key]).distinct()
         same = None
         for k in key:
             cond = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
             same = cond if same is None else same & cond
         df = df.join(stored, same, "left_anti")
-    new_rows = lineage_cut(df)
-    writer = new_rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return new_rows.count()
+    return table.append(df)
 
 
 def lineage_cut(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before overwriting a table the plan reads from, and where one
-    intermediate result feeds several branches. The plan runs once (a
+    Used where one intermediate result feeds several branches. The plan runs once (a
     reliable ``checkpoint()`` would run it twice unless cached), the files
     live where every executor can reach them, and the returned DataFrame
     has no lineage back to the inputs. Never a machine-local checkpoint:

@@ -80,10 +80,10 @@ LANDED = {
     "macro_names": MACRO_NAMES,
 }
 
-# The chart service's JSON body: parallel arrays under the first result.
+# The chart service's JSON body: parallel arrays under the first result. An error is kept as its own JSON text.
 CHART_BODY = StructType([
     StructField("chart", StructType([
-        StructField("error", StructType([StructField("description", StringType())])),
+        StructField("error", StringType()),
         StructField("result", ArrayType(StructType([
             StructField("timestamp", ArrayType(LongType())),
             StructField("indicators", StructType([

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,24 @@ from rankfolio.session import checkpoint_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_opened: ContextVar = ContextVar("opened", default=None)
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Removes, at the end, every scratch table that jobs write inside.
+
+    For a caller that has stored what it wants of their results by then.
+    """
+    inside: list[Scratch] = []
+    before = _opened.set(inside)
+    try:
+        yield
+    finally:
+        _opened.reset(before)
+        for scratch in inside:
+            scratch.close()
+
 
 class Scratch:
     """Writes intermediate results once as Parquet, so later steps read them instead of repeating work.
@@ -25,10 +46,12 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
         self._written: dict[str, str] = {}
+        if (inside := _opened.get()) is not None:
+            inside.append(self)
 
     def write(self, df: DataFrame, label: str) -> DataFrame:
         """Run ``df`` once, store it and return the stored table."""
-        path = f"{self.root}/{len(self._written)}-{label}"
+        path = f"{self.root}/{len(self._written)}-{label.replace(' ', '-')}"
         before = self.spark.conf.get(_CLEANUP, "false")
         self.spark.conf.set(_CLEANUP, "true")
         try:

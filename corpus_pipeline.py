@@ -2,11 +2,15 @@
 
 Every stage reads what the one before it kept. ``run`` writes each stage's
 result as Parquet in the session's shared folder and reads it back, so a lost
-executor never repeats earlier stages.
+executor never repeats earlier stages. Once a result is written, the tables it
+was made from are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +19,75 @@ from rankfolio.llm.host_rules import apply_rules
 from rankfolio.llm.near_copies import near_copy_groups
 from rankfolio.llm.packing import pack_documents
 from rankfolio.llm.substring_suffix import remove_repeated_strings
-from rankfolio.scratch import Scratch
+from rankfolio.scratch import Scratch, released_after
 
 
 ROW = "row_in_stage"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of its own for every row, stored so that each read finds the same numbers.
+    """The documents with a number of its own for every row, the same at every read.
 
-    Document ids may be missing or repeat, so verdicts go back to rows by this number.
+    Document ids may be missing or repeat, so verdicts go back to rows by this
+    number: the file's place among the table's files, then the row's place in
+    the file. Documents that don't come straight from files are stored first.
+    """
+    spark = docs.sparkSession
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        stored = Scratch(spark).write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+        return stored
+    files = sorted(r.file for r in placed.select("file").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(files)), "number long, file string")
+    return (placed.join(F.broadcast(numbers), "file")
+            .withColumn(ROW, F.shiftleft("number", 40) + F.col("place")).select(*docs.columns, ROW))
+
+
+def _without(rows: DataFrame, rejected: Callable[[], DataFrame]) -> DataFrame:
+    """The rows whose number isn't among the rejected ones.
+
+    Only these numbers are kept of all that was written to find them. Spark
+    sends them to the texts if they are few, and shuffles both otherwise.
     """
-    return Scratch(docs.sparkSession).write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    keep = Scratch(rows.sparkSession)
+    with released_after():
+        numbers = keep.write(rejected().select(ROW), "rejected")
+    return rows.join(numbers, ROW, "left_anti").drop(ROW)
 
 
-def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
-    """The row of every group that ``chosen``, an aggregate of structs ending in the row's number, picks."""
-    picked = (rows.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(chosen.alias("chosen"))
-              .select(F.col("chosen")[ROW].alias(ROW)))
-    return rows.join(picked, ROW, "left_semi").drop(ROW)
+def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """Every row but the one of its group that ``chosen``, an aggregate of structs ending in the row's number, picks."""
+    members = rows.select(ROW, "doc_id").join(groups, ROW)
+    picked = members.groupBy("group").agg(chosen.alias("chosen")).select(F.col("chosen")[ROW].alias(ROW))
+    return members.join(picked, ROW, "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose source does."""
     rows = _numbered(docs)
-    kept = apply_rules(rows, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    return _without(rows, lambda: apply_rules(rows, id_col=ROW).where("not kept").select(F.col("doc_id").alias(ROW)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """One row of every group of equal texts: one with the largest id, or without an id if none has one."""
     rows = _numbered(docs)
-    groups = keep_last_copy(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
-    return _one_of_each(rows, groups, F.max(F.struct("doc_id", ROW)))
+
+    def others() -> DataFrame:
+        copies = keep_last_copy(rows, id_col=ROW).where("group_size > 1")
+        groups = copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+        return _all_but_one(rows, groups, F.max(F.struct("doc_id", ROW)))
+    return _without(rows, others)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """One row of every group of near copies: one with the smallest id, or without an id if none has one."""
     rows = _numbered(docs)
-    groups = near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
-    return _one_of_each(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", ROW)))
+
+    def others() -> DataFrame:
+        groups = near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+        return _all_but_one(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", ROW)))
+    return _without(rows, others)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
@@ -85,6 +118,11 @@ def run(spark: SparkSession, landed_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a landed folder."""
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{landed_dir.rstrip('/')}/documents.parquet")
+    before = None
     for name, stage in STAGES:
-        docs = scratch.write(stage(spark, docs, landed_dir), name.replace(" ", "-"))
+        with released_after():
+            docs = scratch.write(stage(spark, docs, landed_dir), name)
+        if before:
+            scratch.drop(before)
+        before = name
     return docs

@@ -1,9 +1,12 @@
 """Stages of the corpus pipeline on rows with repeated and missing ids. All texts are made up."""
 
+import glob
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from rankfolio.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, source string, n_chars int"
 
@@ -12,8 +15,11 @@ def made_up_text(seed, n=120):
     return " ".join("w%d" % w for w in np.random.default_rng(seed).integers(0, 10**6, n))
 
 
-def stage(spark, name, rows):
+def stage(spark, name, rows, folder):
     docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], DOCS).repartition(3)
+    if folder:
+        docs.write.parquet(f"{folder}/docs")
+        docs = spark.read.parquet(f"{folder}/docs")
     out = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
     assert out.columns == docs.columns
     return sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
@@ -35,12 +41,16 @@ NEAR = TEXTS[0] + " end"
      [(1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (2, "a" + TEXTS[3]), (2, "b" + TEXTS[3]), (2, "short"), (2, "short")],
      [(1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[2]), (2, "a"), (2, "b"), (2, "short"), (2, "short")]),
 ])
-def test_only_rejected_rows_go(spark, name, rows, want):
-    assert stage(spark, name, rows) == sorted(want, key=str)
+@pytest.mark.parametrize("from_files", [True, False])
+def test_only_rejected_rows_go(spark, scratch, name, rows, want, from_files):
+    assert stage(spark, name, rows, scratch if from_files else None) == sorted(want, key=str)
 
 
 def test_repeated_rows_reach_the_packed_sequences(spark, scratch):
     rows = [(1, TEXTS[0]), (1, TEXTS[0]), (2, TEXTS[1]), (None, TEXTS[2])]
     spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    tables = f"{checkpoint_dir(spark)}/tables".removeprefix("file:")
+    before = set(glob.glob(f"{tables}/*/*"))
     packed = corpus_pipeline.run(spark, scratch).collect()
+    assert len(set(glob.glob(f"{tables}/*/*")) - before) == 1, "only the result stays"
     assert sorted((str(r.doc_id), r.n_words) for r in packed) == [("1", 120), ("2", 120), ("None", 120)]

@@ -6,6 +6,7 @@ examined, not only the default deciles.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rankfolio.operators import band_analysis, metrics
 from rankfolio.operators.asof import latest_on_or_before
-from rankfolio.operators.benchmark import monthly_benchmarks
+from rankfolio.operators.benchmark import align, benchmark_levels, monthly_benchmarks
 from rankfolio.operators.ranking import EXTREME_BANDS, band_members
 from rankfolio.plans import reports
 from rankfolio.plans.notebook import PERFORMANCE_COLUMNS, NotebookParams, backtest, load_adjusted_daily
@@ -131,3 +132,24 @@ def survivorship_bias_report(spark: SparkSession, landed_dir: str,
         *KEY, "n_months", "all_annual_return", "survivor_annual_return",
         (F.col("survivor_annual_return") - F.col("all_annual_return")).alias("return_gap"),
         "all_annual_volatility", "survivor_annual_volatility", "all_mean_holdings", "survivor_mean_holdings")
+
+
+def long_short_risk_report(spark: SparkSession, landed_dir: str, long_band=(90, 100), short_band=(0, 10),
+                           long_weight: float = 1.0, short_weight: float = -1.0, index_code: str = "VW_ALL",
+                           params: NotebookParams = reports.LONG_SHORT_PARAMS, periods: int = 12) -> DataFrame:
+    """The long/short book month by month: drawdown, rolling volatility, and the benchmark beside it."""
+    book = reports.long_short_performance(backtest(spark, landed_dir, params), long_band, short_band, long_weight,
+                                          short_weight)
+    perf = lineage_cut(book.select(*PERFORMANCE_COLUMNS), "long_short_months")
+    bench = reports.index_benchmark_monthly(spark, landed_dir, index_code, params.time_start)
+    aligned = align(perf, bench)
+    correlation = metrics.rolling_corr(KEY, "month", "strategy_return", "benchmark_return", periods)
+    beside = (aligned.select(*KEY, "month", correlation.alias("rolling_correlation"))
+              .join(benchmark_levels(aligned), [*KEY, "month"])
+              .select("month", F.col("bench_index").alias("benchmark_index"), "rolling_correlation"))
+    volatility = metrics.rolling_std(KEY, "month", "portfolio_simple_return", periods) * math.sqrt(12)
+    return (metrics.drawdown(perf, KEY, "month").withColumn("rolling_volatility", volatility)
+            .join(bench.select("month", F.col("simple_return").alias("benchmark_return")), "month", "left")
+            .join(beside, "month", "left")
+            .select("month", "portfolio_simple_return", "index_level", "wealth", "peak", "drawdown", "rolling_volatility",
+                    "benchmark_return", "benchmark_index", "rolling_correlation"))

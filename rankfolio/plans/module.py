@@ -19,7 +19,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfolio.functions.periods import DAILY, MONTHLY, Frequency
+from rankfolio.functions.periods import DAILY, Frequency, MONTHLY, WEEKLY
 from rankfolio.functions.returns import price_ratio_returns
 from rankfolio.operators.dedupe import first_per_key
 from rankfolio.operators.portfolio import (
@@ -308,8 +308,6 @@ def reversal_backtest(spark: SparkSession, landed_dir: str, params: ModuleParams
 
 def weekly_band_sweep(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The module-preset sweep rebalanced weekly, weeks ending on Sunday."""
-    from rankfolio.functions.periods import WEEKLY
-
     return backtest(spark, landed_dir, ModuleParams(freq=WEEKLY)).signal_performance()
 
 
@@ -323,3 +321,29 @@ def daily_universe_backtest(spark: SparkSession, landed_dir: str, tickers: Seque
         bars = bars.where(F.col("ticker").isin(list(tickers)))
     params = ModuleParams(time_start=time_start, bands=tuple(bands), freq=DAILY)
     return TradingDayBacktest(bar_daily_returns(bars), params).signal_performance()
+
+
+def module_backtest_report(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Mean return, deviation and approximate Sharpe ratio of every band: monthly, weekly and reversal backtests.
+
+    Warm-up and empty periods count as the zeros they are.
+    """
+    daily = lineage_cut(load_bar_returns(spark, landed_dir), "bar_returns")
+    monthly, weekly = ModuleBacktest(daily), ModuleBacktest(daily, ModuleParams(freq=WEEKLY))
+    runs = [("monthly", monthly.signal_performance(), "month"), ("weekly", weekly.signal_performance(), "week"),
+            ("reversal", monthly.reversal_performance(), "month")]
+    rows = None
+    for name, perf, period in runs:
+        perf = perf.select(F.lit(name).alias("backtest"), "lo", "hi", F.col(period).alias("period"), "portfolio_log_return",
+                           "index_level")
+        rows = perf if rows is None else rows.unionByName(perf)
+    mean, deviation = F.col("mean_log_return"), F.col("stddev_log_return")
+    per_year = F.when(F.col("backtest") == "weekly", 52).otherwise(12)
+    stats = rows.groupBy("backtest", "lo", "hi").agg(
+        F.count(F.lit(1)).alias("n_periods"), F.avg("portfolio_log_return").alias("mean_log_return"),
+        F.stddev_samp("portfolio_log_return").alias("stddev_log_return"),
+        F.max_by("index_level", "period").alias("final_index_level"))
+    return stats.select("backtest", "lo", "hi", "n_periods", "mean_log_return", F.expm1(mean).alias("mean_simple_return"),
+                        "stddev_log_return",
+                        F.when(deviation == 0, 0.0).otherwise(mean / F.nullif(deviation, F.lit(0.0)) * F.sqrt(per_year)).alias("sharpe"),
+                        "final_index_level")

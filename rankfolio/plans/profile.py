@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfolio.schemas import LANDED
@@ -10,24 +10,28 @@ from rankfolio.sources.landed import read_landed
 
 PROFILED_TABLES = ("security_daily", "security_names", "delistings", "firm_ratios", "index_daily", "fund_bars",
                    "price_bars", "chart_payloads", "symbol_lines", "fetch_log", "macro_obs", "macro_names")
-LONG_TEXTS = ("body",)
+
+
+def fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a whole row: its values and which of them are missing."""
+    values = [F.col(c) for c in columns]
+    missing = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*values, *missing).alias("_a"), F.xxhash64(*missing, F.lit("second"), *reversed(values)).alias("_b")]
 
 
 def table_row_counts(spark: SparkSession, landed_dir: str, tables=PROFILED_TABLES) -> DataFrame:
     """Rows and distinct rows per landed table.
 
-    One aggregate per table: grouping on every column counts each distinct
-    row once (copies combine on the map side), and summing the group sizes
-    gives the row count, so no table is scanned or shuffled twice.
+    One aggregate per table over 128-bit fingerprints: each distinct row
+    counts once (copies combine on the map side), and summing the group sizes
+    gives the row count. However wide a table, 24 bytes a row are shuffled.
     """
     out = None
     for name in tables:
         if name not in LANDED:
             raise ValueError(f"unknown table {name!r}")
         df = read_landed(spark, landed_dir, name)
-        # a long text is told apart by its digest, so bodies are not shuffled
-        same = [F.sha2(c, 256).alias(c) if c in LONG_TEXTS else F.col(c) for c in df.columns]
-        groups = df.groupBy(*same).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.groupBy(*fingerprint(df.columns)).agg(F.count(F.lit(1)).alias("_n"))
         row = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
                          F.count(F.lit(1)).alias("distinct_rows"))
         row = row.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")

@@ -19,12 +19,18 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _COLUMN = "_snapshot"
 
 
+def _columns(schema: StructType) -> list[Column]:
+    """The columns of a schema, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in schema.names]
+
+
 class Files:
     """The few file operations a stored table needs, on whatever file system holds it."""
 
@@ -105,7 +111,7 @@ class StoredTable:
             return self.spark.createDataFrame([], version.schema)
         root = f"{self.path}/_snapshots"
         return (self.spark.read.schema(version.schema).option("basePath", root)
-                .parquet(*[f"{root}/{f}" for f in folders]).select(*version.schema.names))
+                .parquet(*[f"{root}/{f}" for f in folders]).select(*_columns(version.schema)))
 
     def _write(self, df: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Write rows to a snapshot of their own; returns its folder, or one folder a partition."""
@@ -129,7 +135,7 @@ class StoredTable:
         before = self.current()
         if before is None:
             return self.replace(df, partition_by)
-        folders = self._write(df.select(*before.schema.names), partition_by)
+        folders = self._write(df.select(*_columns(before.schema)), partition_by)
         new = {f.split("/", 1)[1] for f in folders}
         kept = [f for f in before.folders if f.split("/", 1)[1] not in new]
         self._publish(replace(before, number=before.number + 1, folders=(*kept, *folders), source=None))
@@ -139,7 +145,7 @@ class StoredTable:
         """Add rows to an unpartitioned table; returns how many there were. Without any, the table stays as it is."""
         before = self.current()
         schema = before.schema if before else df.schema
-        folders = self._write(df.select(*schema.names), ())
+        folders = self._write(df.select(*_columns(schema)), ())
         added = self.spark.read.schema(schema).parquet(f"{self.path}/_snapshots/{folders[0]}").count()
         if added or before is None:
             self._publish(Version(before.number + 1 if before else 1, schema,

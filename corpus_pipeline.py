@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,32 +17,15 @@ from rankfolio.llm.exact_index import keep_last_copy
 from rankfolio.llm.host_rules import apply_rules
 from rankfolio.llm.near_copies import near_copy_groups
 from rankfolio.llm.packing import pack_documents
+from rankfolio.llm.row_numbers import numbered
 from rankfolio.llm.substring_suffix import remove_repeated_strings
 from rankfolio.scratch import Scratch, released_after
 
 
+#: Verdicts go back to documents by this number, since document ids may be missing or repeat.
 ROW = "row_in_stage"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of its own for every row, the same at every read.
-
-    Document ids may be missing or repeat, so verdicts go back to rows by this
-    number: the file's place among the table's files, then the row's place in
-    the file. Documents that don't come straight from files are stored first.
-    """
-    spark = docs.sparkSession
-    try:
-        placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    except AnalysisException:
-        stored = Scratch(spark).write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-        return stored
-    files = sorted(r.file for r in placed.select("file").distinct().collect())
-    numbers = spark.createDataFrame(list(enumerate(files)), "number long, file string")
-    return (placed.join(F.broadcast(numbers), "file")
-            .withColumn(ROW, F.shiftleft("number", 40) + F.col("place")).select(*docs.columns, ROW))
-
-
 def _without(rows: DataFrame, rejected: Callable[[], DataFrame]) -> DataFrame:
     """The rows whose number isn't among the rejected ones.
 
@@ -65,13 +47,13 @@ def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFram
 
 def quality_rules(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose source does."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
     return _without(rows, lambda: apply_rules(rows, id_col=ROW).where("not kept").select(F.col("doc_id").alias(ROW)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """One row of every group of equal texts: one with the largest id, or without an id if none has one."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
 
     def others() -> DataFrame:
         copies = keep_last_copy(rows, id_col=ROW).where("group_size > 1")
@@ -82,7 +64,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """One row of every group of near copies: one with the smallest id, or without an id if none has one."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
 
     def others() -> DataFrame:
         groups = near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
@@ -93,10 +75,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFr
 def repeated_strings(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents without the long strings that occur more than once; a document with no word left goes."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    rows = _numbered(docs).withColumnRenamed("doc_id", "known_id")
-    cut = remove_repeated_strings(rows, id_col=ROW, with_text=True, carried=["known_id", *others])
-    return (cut.withColumns({"doc_id": F.col("known_id"), "text": F.col("kept_text")})
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeated_strings(docs, with_text=True, carried=others).withColumnRenamed("kept_text", "text")
+    return (cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))
 
 

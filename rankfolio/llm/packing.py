@@ -50,7 +50,8 @@ def best_fit(lengths: list[int], marks: list[int], capacity: int) -> list[int]:
 
     Pieces of equal length and marks should be neighbours: the search for the
     next one then goes on where the last ended, as all sequences passed over
-    hold the same marks still.
+    hold the same marks still. A piece without marks fits the sequence just
+    used as well, so its search begins anew.
     """
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set where a sequence with room r is open
@@ -58,7 +59,7 @@ def best_fit(lengths: list[int], marks: list[int], capacity: int) -> list[int]:
     out = []
     last, room, place = None, 0, 0
     for length, mark in zip(lengths, marks):
-        if (length, mark) != last:
+        if not mark or (length, mark) != last:
             last, room, place = (length, mark), length, 0
         chosen = -1
         while rooms >> room:

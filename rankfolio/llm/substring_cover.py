@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.llm import arrow_text as at
+from rankfolio.llm.row_numbers import numbered
 from rankfolio.scratch import Scratch
 
 WINDOW_WORDS = 50
@@ -54,9 +55,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         ok = np.isin(index % period, cover) & (index + core <= np.diff(texts)[row]) & (np.diff(texts)[row] >= n)
         chosen = np.flatnonzero(ok)
         codes = _sequence_codes(at.word_codes(data, starts, ends), core)[chosen]
-        ids = rows.column("id").to_numpy(zero_copy_only=False)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[row[chosen]]), pa.array(index[chosen]), at.signed(codes)],
-                                         names=["id", "anchor", "core"])
+        row = pa.array(row[chosen])
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("row").take(row), rows.column("id").take(row), pa.array(index[chosen]), at.signed(codes)],
+            names=["row", "id", "anchor", "core"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -71,11 +73,11 @@ def _windows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
         position = np.flatnonzero(at.covered(len(starts), first[some], last[some] + 1))
         row = np.searchsorted(texts, position, "right") - 1
         words = at.word_codes(data, starts, ends)
-        ids = rows.column("id").to_numpy(zero_copy_only=False)
+        taken = pa.array(row)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row]), pa.array(position - texts[row]), at.signed(_sequence_codes(words, n)[position]),
+            [rows.column("row").take(taken), rows.column("id").take(taken), pa.array(position - texts[row]), at.signed(_sequence_codes(words, n)[position]),
              pa.array((at.mix(words[position], words[position + n - 1]) >> np.uint64(33)).astype(np.int32))],
-            names=["id", "first", "window", "ends"])
+            names=["row", "id", "first", "window", "ends"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], n: int, with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -120,27 +122,27 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW_WORDS, id_col: str
     """
     scratch = Scratch(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row")
     known = texts.where("id is not null")
 
     anchors = scratch.write(
-        known.mapInArrow(lambda b: _anchors(b, n), f"id {id_type}, anchor long, core long"), "anchors")
+        known.mapInArrow(lambda b: _anchors(b, n), f"row long, id {id_type}, anchor long, core long"), "anchors")
     # stored before it is joined, so that Spark can split what joins a common passage
     shared = scratch.write(anchors.groupBy("core").agg(F.min("id").alias("a"), F.max("id").alias("b"))
                            .where("a < b").select("core"), "cores")
-    hits = scratch.write(anchors.join(shared, "core", "left_semi").select("id", "anchor"), "hits")
+    hits = scratch.write(anchors.join(shared, "core", "left_semi").select("row", "anchor"), "hits")
     scratch.drop("anchors", "cores")
 
-    near = hits.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = scratch.write(known.join(near, "id").mapInArrow(
-        lambda b: _windows(b, n), f"id {id_type}, first long, window long, ends int"), "windows")
+    near = hits.groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
+    windows = scratch.write(known.join(near, "row").mapInArrow(
+        lambda b: _windows(b, n), f"row long, id {id_type}, first long, window long, ends int"), "windows")
     scratch.drop("hits")
     earliest = scratch.write(windows.groupBy("window", "ends").agg(F.min("id").alias("a"), F.max("id").alias("b"))
                              .where("a < b").select("window", "ends", "a"), "earliest")
-    later = scratch.write(windows.join(earliest, ["window", "ends"]).where("id > a").select("id", "first"), "later")
+    later = scratch.write(windows.join(earliest, ["window", "ends"]).where("id > a").select("row", "first"), "later")
     scratch.drop("windows", "earliest")
 
-    starts = later.groupBy("id").agg(F.collect_list("first").alias("starts"))
+    starts = later.groupBy("row").agg(F.collect_list("first").alias("starts"))
     out = f"id {id_type}, n_words long, n_removed long, kept_sha256 string" + (", kept_text string" if with_text else "")
-    return (texts.join(starts, "id", "left").mapInArrow(lambda b: _cut(b, n, with_text), out)
+    return (texts.join(starts, "row", "left").mapInArrow(lambda b: _cut(b, n, with_text), out)
             .withColumnRenamed("id", "doc_id"))

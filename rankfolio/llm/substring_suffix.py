@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfolio.llm import arrow_text as at
+from rankfolio.llm.row_numbers import numbered
 from rankfolio.scratch import Scratch
 
 WINDOW_BYTES = 400
@@ -124,9 +125,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, with_text: bool,
             kept.append(hashlib.sha256(piece).hexdigest())
             if with_text:
                 texts.append(piece.decode("utf-8", "ignore").encode() if n else piece)
-        columns = [rows.column("id"), pa.array(np.diff(offsets)), pa.array(removed.astype(np.int64)),
+        columns = [rows.column("carried_doc_id"), pa.array(np.diff(offsets)), pa.array(removed.astype(np.int64)),
                    pa.array(runs.astype(np.int64)), pa.array(kept, pa.string())]
-        names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         if with_text:
             # unsafe, so that an untouched text comes back as it was even if it isn't valid UTF-8
             columns.append(pa.array(texts, pa.binary()).cast(pa.string(), safe=False))
@@ -141,19 +142,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col:
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, if asked
     for, ``kept_text`` (a character cut in half is dropped) and the ``carried``
-    columns of the same row. A null text is
-    empty; texts shorter than ``length`` keep everything; rows that repeat an
-    id count as further texts of that id; a row with a null id keeps its text
-    but makes others' copies of it count as repeated. Other columns are
-    ignored. An empty table gives an empty result.
+    columns of the same row. A null text is empty; texts shorter than
+    ``length`` keep everything; rows with a null or repeated id are texts like
+    any other. Other columns are ignored. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = numbered(docs.select(F.col(id_col).alias("carried_doc_id"), F.col(text_col).alias("text"),
+                                *[F.col(c).alias(f"carried_{c}") for c in carried]), "id")
+    texts = rows.select("id", "text")
 
     samples = scratch.write(texts.mapInArrow(
-        lambda b: _sampled_suffixes(b, length), f"id {id_type}, first long, more int, prefix long, whole long"), "samples")
+        lambda b: _sampled_suffixes(b, length), "id long, first long, more int, prefix long, whole long"), "samples")
     # ranks are stored before they are joined, so that Spark can split what joins a common one
     prefixes = scratch.write(samples.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix"),
                              "prefixes")
@@ -176,16 +177,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = WINDOW_BYTES, id_col:
     undecided = (ranked.where("undecided").groupBy("id")
                  .agg(F.collect_list(F.struct("first", "more", "prefix")).alias("spans")))
     strings = scratch.write(texts.join(undecided, "id").mapInArrow(
-        lambda b: _undecided_strings(b, length), f"id {id_type}, first long, prefix long, full long"), "strings")
+        lambda b: _undecided_strings(b, length), "id long, first long, prefix long, full long"), "strings")
     twice = scratch.write(strings.groupBy("prefix", "full").agg(F.count("*").alias("n")).where("n > 1")
                           .select("prefix", "full"), "twice")
     spans = (strings.join(twice, ["prefix", "full"], "left_semi").select("id", "first", F.lit(0).alias("more"))
              .unionByName(ranked.where("repeated").select("id", "first", "more"))
              .groupBy("id").agg(F.collect_list(F.struct("first", "more")).alias("spans")))
-    out = f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    out = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     out += ", kept_text string" if with_text else ""
     out += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       *[F.col(c).alias(f"carried_{c}") for c in carried])
-    return (rows.join(spans, "id", "left").mapInArrow(lambda b: _cut(b, length, with_text, carried), out)
-            .withColumnRenamed("id", "doc_id"))
+    return rows.join(spans, "id", "left").mapInArrow(lambda b: _cut(b, length, with_text, carried), out)

@@ -78,26 +78,28 @@ def segments(scores: np.ndarray, at_word: np.ndarray, other: float) -> list[tupl
 
     ``scores`` holds the positive scores and ``at_word`` their places; every
     word between them scores ``other``, which must be negative. Runs in linear
-    time: each segment joins the stack once and leaves it once.
+    time: each segment joins the stack once and leaves it once, and links to
+    the nearest earlier one that begins lower.
     """
-    found: list[list[float]] = []  # first word, last word, total before, total after
+    found: list[list[float]] = []  # first word, last word, total before, total after, link
     total, before = 0.0, -1
     for word, score in zip(at_word.tolist(), scores.tolist()):
         total += other * (word - before - 1)
         left, first = total, word
         total += score
         before = word
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             # the nearest earlier segment that begins lower; those in between can't take part in a larger one
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = int(found[j][4])
             if j < 0 or found[j][3] >= total:
                 break
             first, left = int(found[j][0]), found[j][2]
             del found[j:]
-        found.append([first, word, left, total])
-    return [(int(a), int(b), r - l) for a, b, l, r in found]
+            j -= 1
+        found.append([first, word, left, total, j])
+    return [(int(a), int(b), r - l) for a, b, l, r, _ in found]
 
 
 def _surprise(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, keep: list[str],

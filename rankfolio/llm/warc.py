@@ -16,6 +16,7 @@ or object-store addresses.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
 import struct
@@ -50,14 +51,14 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
-def encode(record: dict) -> bytes:
+def encode(record: dict, written_at: str) -> bytes:
     """One record as a gzip member: the headers, then for a response an HTTP header and the payload."""
     payload = record["payload"]
     block = b"" if payload is None else (
         f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}".encode()
         + _END + payload)
     lines = [f"{header}: {record[column]}" for column, header in HEADERS.items() if record[column] is not None]
-    lines.append("Content-Type: application/http; msgtype=response")
+    lines += [f"WARC-Date: {written_at}", "Content-Type: application/http; msgtype=response"]
     raw = ("WARC/1.1\r\n" + "\r\n".join(" ".join(x.splitlines()) for x in lines)
            + f"\r\nContent-Length: {len(block)}").encode() + _END + block + _END
     deflate = zlib.compressobj(4, zlib.DEFLATED, -15)
@@ -82,7 +83,7 @@ class _Member:
         if len(head) == 24 and head[3] & 4 and head[12:14] == b"sl":
             self.size = struct.unpack("<I", head[16:20])[0]
         file.seek(self.start)
-        self.inflate, self.data, self.at_end = zlib.decompressobj(31), b"", not head
+        self.inflate, self.data, self.at_end = zlib.decompressobj(31), bytearray(), not head
 
     def more(self) -> bool:
         if self.inflate.eof:
@@ -97,7 +98,8 @@ class _Member:
             self.file.seek(self.start + self.size)
             return
         while self.more():
-            self.data = b"" if skip else self.data
+            if skip:
+                self.data.clear()
         self.file.seek(self.file.tell() - len(self.inflate.unused_data))
 
 
@@ -105,7 +107,7 @@ class _Plain(_Member):
     """One record of an uncompressed archive."""
 
     def __init__(self, file: io.BufferedReader):
-        self.file, self.start, self.data, self.length = file, file.tell(), b"", None
+        self.file, self.start, self.data, self.length = file, file.tell(), bytearray(), None
         self.at_end = not file.peek(1)
 
     def more(self) -> bool:
@@ -130,7 +132,8 @@ def records(file: io.BufferedReader, wanted: dict[str, set], with_payload: bool
     while not (member := kind(file)).at_end:
         while _END not in member.data and member.more():
             pass
-        head, _, _ = member.data.partition(_END)
+        stop = member.data.find(_END)
+        head = bytes(member.data[:stop] if stop >= 0 else member.data)
         found = _headers(head)
         row = [found.get(h.lower()) for h in HEADERS.values()]
         take = all(value in wanted.get(column, (value,)) for column, value in zip(HEADERS, row))
@@ -139,8 +142,12 @@ def records(file: io.BufferedReader, wanted: dict[str, set], with_payload: bool
         if take:
             payload = None
             if full:
-                block = member.data[len(head) + 4:][:int(found.get("content-length", 0))]
-                payload = block.partition(_END)[2] if block.startswith(b"HTTP/") else block
+                begin = len(head) + 4
+                end = begin + int(found.get("content-length", 0))
+                if member.data.startswith(b"HTTP/", begin):
+                    inner = member.data.find(_END, begin, end)
+                    begin = end if inner < 0 else inner + 4
+                payload = bytes(memoryview(member.data)[begin:end])
             yield (*row, payload)
 
 
@@ -173,7 +180,9 @@ class WarcReader(DataSourceReader):
         return [_File(x.base_name) for x in system.get_file_info(fs.FileSelector(folder))
                 if x.base_name.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives
+            return
         system, folder = _open(self.folder)
         names = [*HEADERS, "payload"]
         kinds = [pa.string()] * len(HEADERS) + [pa.binary()]
@@ -209,6 +218,7 @@ class WarcWriter(DataSourceArrowWriter):
         system.create_dir(folder, recursive=True)
         files: list[str] = []
         out, size = None, 0
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         for batch in iterator:
             for row in batch.to_pylist():
                 if out is None or size > FILE_BYTES:
@@ -216,7 +226,7 @@ class WarcWriter(DataSourceArrowWriter):
                         out.close()
                     files.append(f"{uuid.uuid4().hex}.warc.gz")
                     out, size = system.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
-                raw = encode(row)
+                raw = encode(row, now)
                 out.write(raw)
                 size += len(raw)
         if out is not None:

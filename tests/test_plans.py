@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rankfolio.operators.adjust import adjusted_daily
 from rankfolio.plans import adjusted, module, reports
 from rankfolio.plans.notebook import NotebookParams
 from rankfolio.sources.landed import read_landed
@@ -13,9 +14,10 @@ def _plan(df):
 
 
 def test_main_exchange_filter_and_pruning_reach_the_scan(spark, sf001):
+    plan = _plan(adjusted_daily(read_landed(spark, sf001, "security_daily"), read_landed(spark, sf001, "delistings")))
+    assert "In(exchange_code, [1,2,3])" in plan
     plan = _plan(adjusted.period_returns(spark, sf001, "monthly"))
-    assert "PushedFilters: [IsNotNull(exchange_code), In(exchange_code, [1,2,3])" in plan or \
-        "In(exchange_code, [1,2,3])" in plan
+    assert "ReadSchema: struct<asset_id:bigint,date:date,log_return_total:double>" in plan
     bars = module.bar_daily_returns(read_landed(spark, sf001, "price_bars"))
     bar_plan = _plan(bars)
     assert "EqualTo(bar_interval,1d)" in bar_plan

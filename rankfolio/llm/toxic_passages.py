@@ -32,7 +32,6 @@ PRIOR_DOCS = 10.0
 LEAST_ODDS, STANDARD_ERRORS = 3.0, 1.0
 #: The score of any other word is at most this, so that segments end.
 LEAST_DRIFT = -0.05
-LEXICON_TOKENS = 20_000
 STEM_BYTES = (4, 5, 6)
 HELD_OUT = (5, 0)
 
@@ -130,7 +129,7 @@ def _surprise(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, keep: list[st
 
 
 def fit(rows: DataFrame) -> Lexicon:
-    """The lexicon and its calibration from the bounded sample ``id, text, label``."""
+    """The lexicon and its calibration from the bounded sample ``id, text, label``, which bounds the lexicon too."""
     rows = rows.dropDuplicates(["text"])
     docs = {r["toxic"]: r["n"] for r in rows.groupBy((F.col("label") > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
     if len(docs) < 2:
@@ -143,8 +142,7 @@ def fit(rows: DataFrame) -> Lexicon:
             - F.log(clean / (F.lit(docs[False] + PRIOR_DOCS + 0.5) - clean)))
     found = (counts.select("code", odds.alias("odds"), F.sqrt(1 / toxic + 1 / clean).alias("error"))
              .withColumn("score", F.col("odds") - STANDARD_ERRORS * F.col("error"))
-             .where((F.col("odds") >= LEAST_ODDS) & (F.col("score") > 0))
-             .orderBy(F.desc("score"), "code").limit(LEXICON_TOKENS).toPandas())
+             .where((F.col("odds") >= LEAST_ODDS) & (F.col("score") > 0)).toPandas())
     codes = found["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
     lexicon = Lexicon(codes[order], found["score"].to_numpy(float)[order], LEAST_DRIFT)

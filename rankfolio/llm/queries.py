@@ -80,3 +80,8 @@ def tokenizers_aligned(spark: SparkSession, landed_dir: str) -> DataFrame:
     return token_alignment.align_tokenizers(
         _table(spark, landed_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
         os.path.join(folder, "piece_bpe_32k.model"))[0]
+
+
+def toxic_passage_spans(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Byte ranges of the toxic passages of every document, to review them or cut them out."""
+    return toxic_passages.toxic_spans(_table(spark, landed_dir, "documents"), _table(spark, landed_dir, "labels"))

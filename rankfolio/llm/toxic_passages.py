@@ -34,6 +34,8 @@ LEAST_ODDS, STANDARD_ERRORS = 3.0, 1.0
 LEAST_DRIFT = -0.05
 STEM_BYTES = (4, 5, 6)
 HELD_OUT = (5, 0)
+#: A fold that no document is in.
+NONE_HELD_OUT = (1, 1)
 
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = 1
@@ -112,19 +114,19 @@ def _surprise(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, keep: list[st
         hits = np.flatnonzero(scores)
         scores, cuts = scores[hits], np.searchsorted(hits, texts)
         out = -np.log(np.maximum(np.diff(texts), 1).astype(float))
-        spans: list[list[tuple[int, int]]] = [[] for _ in out]
+        spans: list[list[tuple[int, int, float]]] = [[] for _ in out]
         for i in np.flatnonzero(np.diff(cuts)):
             a, b = cuts[i], cuts[i + 1]
             found = segments(scores[a:b], hits[a:b] - texts[i], lexicon.other)
             each = np.array([s for _, _, s in found]) + out[i]
             if passages:
-                spans[i] = [(int(starts[texts[i] + f] - offsets[i]), int(ends[texts[i] + l] - offsets[i]))
+                spans[i] = [(int(starts[texts[i] + f] - offsets[i]), int(ends[texts[i] + l] - offsets[i]), float(e))
                             for (f, l, _), e in zip(found, each) if e > 0]
             out[i] = each[each > 0].sum() if (each > 0).any() else each.max()
         columns = [rows.column(c) for c in keep] + [pa.array(out)]
         if passages:
-            kind = pa.list_(pa.struct([("first_byte", pa.int64()), ("end_byte", pa.int64())]))
-            columns.append(pa.array([[{"first_byte": a, "end_byte": b} for a, b in s] for s in spans], kind))
+            kind = pa.list_(pa.struct([("first_byte", pa.int64()), ("end_byte", pa.int64()), ("score", pa.float64())]))
+            columns.append(pa.array([[{"first_byte": a, "end_byte": b, "score": e} for a, b, e in s] for s in spans], kind))
         yield pa.RecordBatch.from_arrays(columns, names=[*keep, "surprise", *["passages"] * passages])
 
 
@@ -166,7 +168,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", hel
                    passages: bool = False) -> DataFrame:
     """Probability that a document is toxic: ``doc_id, held_out, score, predicted``, one row per input row.
 
-    ``passages=True`` adds the byte ranges of the significant passages. The
+    ``passages=True`` adds the byte ranges and scores of the significant passages. The
     lexicon is learnt from labels outside the held-out fold and from texts
     only. Null and empty texts score as a text without any lexicon word. Other
     columns are ignored. Without toxic labels no word is in the lexicon and
@@ -174,10 +176,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", hel
     """
     lexicon = fit(training_rows(docs, labels, label, *held_out))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    extra = ", passages array<struct<first_byte: bigint, end_byte: bigint>>" if passages else ""
+    extra = ", passages array<struct<first_byte: bigint, end_byte: bigint, score: double>>" if passages else ""
     scored = (docs.select("doc_id", "text", in_fold("doc_id", *held_out).alias("held_out"))
               .mapInArrow(lambda b: _surprise(b, lexicon, ["doc_id", "held_out"], passages),
                           f"doc_id {id_type}, held_out boolean, surprise double{extra}"))
     score = 1 / (1 + F.exp(-(F.least(F.greatest("surprise", F.lit(-20)), F.lit(20)) * lexicon.slope + lexicon.offset)))
     return scored.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
                          *["passages"] * passages)
+
+
+def toxic_spans(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Where in each document the toxic passages stand: ``doc_id, start_byte, end_byte, passage, score``.
+
+    A row for every passage that is more toxic than clean text of the
+    document's length would be by chance; ranges count UTF-8 bytes and never
+    overlap. All labels are learnt from. Null, empty and clean texts give no
+    rows; rows that repeat an id each give theirs.
+    """
+    lexicon = fit(training_rows(docs, labels, "toxic", *NONE_HELD_OUT))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text").mapInArrow(
+        lambda b: _surprise(b, lexicon, ["doc_id", "text"], passages=True),
+        f"doc_id {id_type}, text string, surprise double, "
+        "passages array<struct<first_byte: bigint, end_byte: bigint, score: double>>")
+    raw = F.substring(F.col("text").cast("binary"), F.col("first_byte").cast("int") + 1,
+                      (F.col("end_byte") - F.col("first_byte")).cast("int"))
+    return (found.select("doc_id", "text", F.inline("passages"))
+            .select("doc_id", F.col("first_byte").alias("start_byte"), "end_byte", raw.cast("string").alias("passage"), "score"))

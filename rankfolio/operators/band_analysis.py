@@ -75,6 +75,54 @@ def forward_returns(members: DataFrame, panel: DataFrame, horizons: int = 12) ->
         F.stddev_samp("_f.r").alias("stddev_return"))
 
 
+def overlapping_spreads(members: DataFrame, panel: DataFrame, winners: tuple[float, float], losers: tuple[float, float],
+                        holdings: Sequence[int]) -> DataFrame:
+    """Monthly winner-minus-loser return of books that hold the last ``holding`` formations side by side.
+
+    ``members`` has the two bands per ``lookback`` and formation month index
+    ``m``; they are held unchanged for ``holding`` months. A month needs every
+    one of its formations and lies within the panel. A member without a return
+    counts 0. Only one row per lookback, formation and age leaves the first
+    aggregate, so the holding periods share all work on assets.
+    """
+    last = panel.agg(F.max("m")).scalar()
+    held = (members.select("lookback", "lo", "hi", "asset_id", F.col("m").alias("formed"),
+                           F.explode(F.sequence(F.lit(1), F.lit(max(holdings)))).alias("age"))
+            .withColumn("m", F.col("formed") + F.col("age")).where(F.col("m") <= last))
+    simple = F.coalesce(simple_from_log(F.col("log_return")), F.lit(0.0))
+    is_band = lambda band: (F.col("lo") == float(band[0])) & (F.col("hi") == float(band[1]))
+    spreads = (held.join(panel.select("asset_id", "m", "log_return"), ["asset_id", "m"], "left")
+               .groupBy("lookback", "formed", "age", "m")
+               .agg((F.avg(F.when(is_band(winners), simple)) - F.avg(F.when(is_band(losers), simple))).alias("spread")))
+    lengths = F.array(*[F.lit(int(h)) for h in holdings])
+    return (spreads.withColumn("holding", F.explode(F.filter(lengths, lambda h: h >= F.col("age"))))
+            .groupBy("lookback", "holding", "m").agg(F.avg("spread").alias("spread"), F.count("spread").alias("_n"))
+            .where(F.col("_n") == F.col("holding")).drop("_n"))
+
+
+def trailing_volatility(daily: DataFrame, wanted: DataFrame, months: int = 6, days_per_year: int = 252) -> DataFrame:
+    """Annualised deviation of each asset's daily log returns over the ``months`` calendar months before ``m``.
+
+    ``wanted`` lists (asset_id, m); the result adds ``volatility``, NULL with
+    fewer than two returns. Days collapse to one count, mean and sum of squared
+    deviations a month, and these combine exactly, so no day is read twice.
+    """
+    r = F.col("log_return_total")
+    monthly = (daily.where(r.isNotNull()).groupBy("asset_id", month_index(F.col("date")).alias("_m"))
+               .agg(F.count(r).alias("n"), F.avg(r).alias("mean"), (F.var_pop(r) * F.count(r)).alias("ss")))
+    ahead = monthly.withColumn("m", F.explode(F.sequence(F.col("_m") + 1, F.col("_m") + months)))
+    near = wanted.select("asset_id", "m").distinct().join(ahead, ["asset_id", "m"], "left")
+    parts = near.groupBy("asset_id", "m").agg(
+        F.sum("n").alias("n"), F.sum("ss").alias("within"),
+        # the spread between months, from the months' means weighted by their days
+        F.collect_list(F.struct("n", "mean")).alias("months"))
+    mean = F.aggregate("months", F.lit(0.0), lambda acc, x: acc + x["n"] * x["mean"]) / F.col("n")
+    between = F.aggregate("months", F.lit(0.0), lambda acc, x: acc + x["n"] * F.pow(x["mean"] - F.col("_mean"), F.lit(2)))
+    return parts.withColumn("_mean", mean).select(
+        "asset_id", "m",
+        F.when(F.col("n") > 1, F.sqrt((F.col("within") + between) / (F.col("n") - 1) * days_per_year)).alias("volatility"))
+
+
 def distributions(members: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per band, month and measure: member count, values known, and their mean, quartiles and range.
 

@@ -112,3 +112,8 @@ def relative_statistics(aligned: DataFrame, key: Sequence[str], periods_per_year
     return out.withColumn("alpha", alpha).withColumn("information_ratio", ir).select(
         *key, "n_aligned", "beta", "correlation", "strategy_ann", "benchmark_ann", "alpha", "tracking_error",
         "information_ratio")
+
+
+def t_value(mean: str, stddev: str, n: str) -> Column:
+    """Mean over its standard error; NULL where the deviation is 0 or undefined."""
+    return F.try_divide(F.col(mean), F.nullif(F.col(stddev), F.lit(0.0)) / F.sqrt(n))

@@ -32,7 +32,7 @@ def sort_key(value: Column, descending: bool = False) -> Column:
     return (F.lit(0.0) - rounded) if descending else (rounded + F.lit(0.0))
 
 
-def place_and_rank(df: DataFrame, group: str, key: Column, tiebreak: str, candidate: Column | None = None,
+def place_and_rank(df: DataFrame, group: str | Sequence[str], key: Column, tiebreak: str, candidate: Column | None = None,
                    partitions: int | None = None, label: str = "ranked") -> tuple[DataFrame, DataFrame]:
     """Write ``df`` range-sorted once; return (every row, ranked candidates).
 
@@ -40,28 +40,29 @@ def place_and_rank(df: DataFrame, group: str, key: Column, tiebreak: str, candid
     ascending ``key``, NULL keys last, ties by ``tiebreak``; ``n`` counts
     the group's candidates). Other rows are written too, after the
     candidates of their group, so one write serves both the full table and
-    the ranking. (group, tiebreak) must identify a row, which makes the
+    the ranking. ``group`` is one column or several. (group, tiebreak) must identify a row, which makes the
     order total and the ranks deterministic. Partition id and position are
     stamped while the sorted partitions are written, so a retried task
     reproduces them exactly. The count table has at most one row per
     partition plus one per group, so it is broadcast.
     """
+    group = [group] if isinstance(group, str) else list(group)
     flag = F.lit(True) if candidate is None else F.coalesce(candidate, F.lit(False))
     keyed = df.withColumn("_cand", flag).withColumn("_k", F.when(F.col("_cand"), key))
-    order = [F.col(group).asc(), F.col("_cand").desc(), F.col("_k").asc_nulls_last(), F.col(tiebreak).asc()]
+    order = [*[F.col(g).asc() for g in group], F.col("_cand").desc(), F.col("_k").asc_nulls_last(), F.col(tiebreak).asc()]
     ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
     stamped = (ranged.sortWithinPartitions(*order)
                      .withColumn("_pid", F.spark_partition_id())
                      .withColumn("_row", F.monotonically_increasing_id()))
     placed = lineage_cut(stamped, label)
     cands = placed.where(F.col("_cand"))
-    counts = cands.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_row").alias("_first"))
-    w = Window.partitionBy(group).orderBy("_pid")
+    counts = cands.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_row").alias("_first"))
+    w = Window.partitionBy(*group).orderBy("_pid")
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                                     F.lit(0)))
-                     .withColumn("n", F.sum("_c").over(Window.partitionBy(group)))
+                     .withColumn("n", F.sum("_c").over(Window.partitionBy(*group)))
                      .drop("_c"))
-    ranked = cands.join(F.broadcast(offsets), [group, "_pid"])
+    ranked = cands.join(F.broadcast(offsets), [*group, "_pid"])
     ranked = (ranked.withColumn("rank", F.col("_off") + F.col("_row") - F.col("_first"))
                     .drop("_cand", "_k", "_pid", "_row", "_first", "_off"))
     return placed.drop("_cand", "_k", "_pid", "_row"), ranked

@@ -81,12 +81,13 @@ def semiannual_sums(daily: DataFrame, key: str, date_col: str, value_col: str) -
     return filled.select(key, month_end_from_index(F.col("_idx")).alias("period_end"), value_col)
 
 
-def calendar(indexed: DataFrame, idx: str, step: int, label: Column | None = None) -> DataFrame:
-    """Every period index from the smallest to the largest in ``indexed``.
+def calendar(indexed: DataFrame, idx: str, step: int, label: Column | None = None,
+             within: Sequence[str] = ()) -> DataFrame:
+    """Every period index from the smallest to the largest in ``indexed``, for each value of ``within`` if given.
 
-    A global min/max (partial aggregates, one tiny final task) exploded into
+    A min/max (partial aggregates, one tiny final task) exploded into
     a sequence: the result is bounded by the calendar span, not the data.
     """
-    bounds = indexed.agg(F.min(idx).alias("_lo"), F.max(idx).alias("_hi")).where(F.col("_lo").isNotNull())
-    cal = bounds.select(F.explode(F.sequence("_lo", "_hi", F.lit(step))).alias(idx))
+    bounds = indexed.groupBy(*within).agg(F.min(idx).alias("_lo"), F.max(idx).alias("_hi")).where(F.col("_lo").isNotNull())
+    cal = bounds.select(*within, F.explode(F.sequence("_lo", "_hi", F.lit(step))).alias(idx))
     return cal if label is None else cal.withColumn("_label", label)

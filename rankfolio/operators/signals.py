@@ -2,16 +2,19 @@
 
 Windows are range frames on an integer period index partitioned by asset,
 so a missing period is simply absent from the frame; a count guard turns
-"every period in the lookback has a return" into a condition.
+"every period in the lookback has a return" into a condition. The asset may be
+one key column or several.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def lagged_trend(asset: str, idx: str, value: str, long_window: int = 12, short_window: int = 1) -> Column:
+def lagged_trend(asset: str | Sequence[str], idx: str, value: str, long_window: int = 12, short_window: int = 1) -> Column:
     """Sum of r[t-L .. t-1] minus sum of r[t-S .. t-1], i.e. r[t-L .. t-S-1].
 
     NULL unless all L returns r[t-L .. t-1] exist (the notebook preset: the
@@ -24,7 +27,7 @@ def lagged_trend(asset: str, idx: str, value: str, long_window: int = 12, short_
     return F.when(complete, F.sum(value).over(long_w) - F.coalesce(F.sum(value).over(short_w), F.lit(0.0)))
 
 
-def current_trend(asset: str, idx: str, value: str, window: int = 12, skip: int = 1, step: int = 1) -> Column:
+def current_trend(asset: str | Sequence[str], idx: str, value: str, window: int = 12, skip: int = 1, step: int = 1) -> Column:
     """Sum of r[t-W+1 .. t] minus sum of r[t-S+1 .. t], i.e. r[t-W+1 .. t-S].
 
     NULL unless all W returns r[t-W+1 .. t] exist (the module preset: no lag
@@ -37,7 +40,7 @@ def current_trend(asset: str, idx: str, value: str, window: int = 12, skip: int
     return F.when(complete, F.sum(value).over(long_w) - F.sum(value).over(short_w))
 
 
-def carried_forward(asset: str, idx: str, value: str, limit: int) -> Column:
+def carried_forward(asset: str | Sequence[str], idx: str, value: str, limit: int) -> Column:
     """Latest non-null value at most ``limit`` periods back (this period included)."""
     w = Window.partitionBy(asset).orderBy(idx).rangeBetween(-limit, 0)
     return F.last(value, ignorenulls=True).over(w)

@@ -9,13 +9,16 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankfolio.functions.periods import month_index
 from rankfolio.operators import band_analysis, metrics
 from rankfolio.operators.asof import latest_on_or_before
 from rankfolio.operators.benchmark import align, benchmark_levels, monthly_benchmarks
-from rankfolio.operators.ranking import EXTREME_BANDS, band_members
+from rankfolio.operators.portfolio import compound
+from rankfolio.operators.ranking import EXTREME_BANDS, band_members, place_and_rank, sort_key
+from rankfolio.operators.signals import lagged_trend
 from rankfolio.plans import reports
 from rankfolio.plans.notebook import PERFORMANCE_COLUMNS, NotebookParams, backtest, load_adjusted_daily
 from rankfolio.plans.reference_data import benchmark_returns_table, macro_refresh
@@ -64,6 +67,62 @@ def band_forward_returns(spark: SparkSession, landed_dir: str, params: NotebookP
     return band_analysis.forward_returns(band_members(bt.eligible, params.bands, widen=True), bt.panel, horizons)
 
 
+def lookback_holding_grid(spark: SparkSession, landed_dir: str, lookbacks: Sequence[int] = (3, 6, 9, 12),
+                          holdings: Sequence[int] = (1, 3, 6, 12), winners=(90.0, 100.0), losers=(0.0, 10.0),
+                          params: NotebookParams = NotebookParams()) -> DataFrame:
+    """Mean winner-minus-loser return and its t-value for every pair of lookback and holding period.
+
+    Tells how far to look back and how often to rebalance. All lookbacks are
+    ranked in one pass over one panel. Pairs without a full month stay, with
+    NULL statistics.
+    """
+    bt = backtest(spark, landed_dir, params)
+    panel = lineage_cut(bt.signal_panel.withColumn("_by_lookback", F.array(*[
+        F.struct(F.lit(int(n)).alias("lookback"),
+                 lagged_trend("asset_id", "m", "log_return", int(n), params.short_window).alias("signal"))
+        for n in lookbacks])).drop("signal"), "lookback_panel")
+    candidates = panel.select("asset_id", "m", "month", "month_price", "first_listed",
+                              F.inline("_by_lookback")).where(bt.eligibility())
+    ranked = place_and_rank(candidates.select("lookback", "m", "asset_id", "signal"), ["lookback", "m"],
+                            sort_key(F.col("signal")), "asset_id", partitions=params.rank_partitions)[1]
+    members = band_members(ranked, [winners, losers], widen=True)
+    returns = band_analysis.overlapping_spreads(members, panel, winners, losers, holdings)
+    pairs = spark.createDataFrame([(int(a), int(b)) for a in lookbacks for b in holdings], "lookback int, holding int")
+    stats = pairs.join(returns, ["lookback", "holding"], "left").groupBy("lookback", "holding").agg(
+        F.count("spread").alias("n_months"), F.avg("spread").alias("mean_return"),
+        F.stddev_samp("spread").alias("stddev_return"))
+    return stats.withColumn("t_value", metrics.t_value("mean_return", "stddev_return", "n_months"))
+
+
+def volatility_managed_long_short(spark: SparkSession, landed_dir: str, long_band=(90, 100), short_band=(0, 10),
+                                  long_weight: float = 1.0, short_weight: float = -1.0, months: int = 6,
+                                  params: NotebookParams = reports.LONG_SHORT_PARAMS) -> DataFrame:
+    """The long/short book with less exposure while the stocks it holds are volatile, beside the plain one.
+
+    Exposure is the average volatility of what was held in earlier months over
+    that of what is held now, from daily returns before the month: nothing of
+    the month itself or later enters. Without either figure it is 1.
+    """
+    bt = backtest(spark, landed_dir, params)
+    weights = bt.long_short_weights(long_band, short_band, long_weight, short_weight)
+    held = lineage_cut(bt.held(weights).select("month", month_index(F.col("month")).alias("m"), "asset_id", "weight"),
+                       "held_book")
+    risk = held.join(band_analysis.trailing_volatility(bt.daily, held, months), ["asset_id", "m"])
+    size = F.when(F.col("volatility").isNotNull(), F.abs("weight"))
+    per_month = risk.groupBy("month").agg(F.try_divide(F.sum(size * F.col("volatility")), F.sum(size)).alias(
+        "held_volatility"))
+    book = reports.long_short_performance(bt, long_band, short_band, long_weight, short_weight)
+    rows = book.select(*KEY, "month", "portfolio_simple_return").join(per_month, "month", "left")
+    earlier = Window.partitionBy(*KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    exposure = F.coalesce(F.try_divide(F.avg("held_volatility").over(earlier), F.col("held_volatility")), F.lit(1.0))
+    managed = rows.withColumn("exposure", exposure).withColumn(
+        "managed_return", F.col("exposure") * F.col("portfolio_simple_return"))
+    r = F.col("managed_return")
+    levels = compound(managed.withColumn("portfolio_log_return", F.when(r > -1, F.log1p(r))), "month")
+    return levels.select("month", "portfolio_simple_return", "held_volatility", "exposure", "managed_return",
+                         F.col("index_level").alias("managed_index_level"))
+
+
 def band_macro_correlation(spark: SparkSession, landed_dir: str, warehouse: str | None = None,
                            params: NotebookParams = NotebookParams()) -> DataFrame:
     """Correlation and slope of each band's returns on changes in every macro series."""

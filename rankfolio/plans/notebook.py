@@ -92,14 +92,20 @@ def load_adjusted_daily(spark: SparkSession, landed_dir: str, research_start: st
 
 
 class NotebookBacktest:
-    """Lazily built stages of one notebook-preset backtest over ``daily`` adjusted rows."""
+    """Lazily built stages of notebook-preset backtests over ``daily`` adjusted rows.
+
+    ``monthly`` replaces the monthly aggregates. It may hold several
+    independent runs, told apart by the ``within`` columns, which then lead
+    every result; all of them share one panel, one ranking and one plan.
+    """
 
     def __init__(self, daily: DataFrame, params: NotebookParams = NotebookParams(),
-                 universe: DataFrame | None = None, monthly: DataFrame | None = None):
+                 universe: DataFrame | None = None, monthly: DataFrame | None = None, within: Sequence[str] = ()):
         self.daily = daily
         self.p = params
         self.universe = universe
         self._monthly = monthly
+        self.within = list(within)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -128,20 +134,21 @@ class NotebookBacktest:
         last price can be carried forward into them; no month past the last
         calendar month is created.
         """
+        asset = [*self.within, "asset_id"]
         stop = self.monthly.agg(F.max("m")).scalar()
-        filled = fill_gaps(self.monthly, ["asset_id"], "m", 1, {}, max_fill=self.p.price_fill_periods, stop=stop)
+        filled = fill_gaps(self.monthly, asset, "m", 1, {}, max_fill=self.p.price_fill_periods, stop=stop)
         panel = (filled
-                 .withColumn("month_price", carried_forward("asset_id", "m", "_last_price", self.p.price_fill_periods))
-                 .withColumn("first_listed", F.min("_first").over(Window.partitionBy("asset_id")))
+                 .withColumn("month_price", carried_forward(asset, "m", "_last_price", self.p.price_fill_periods))
+                 .withColumn("first_listed", F.min("_first").over(Window.partitionBy(*asset)))
                  .where(F.col("log_return").isNotNull() | F.col("month_price").isNotNull()))
         if self.p.birth_from_full_history:
             births = self.daily.groupBy("asset_id").agg(F.min("date").alias("_birth"))
             if self.universe is not None:
                 births = births.join(self.universe.select("asset_id").distinct(), "asset_id", "left_semi")
             panel = panel.join(births, "asset_id").withColumn("first_listed", F.col("_birth")).drop("_birth")
-        panel = panel.select("asset_id", "m", month_end_from_index(F.col("m")).alias("month"),
+        panel = panel.select(*asset, "m", month_end_from_index(F.col("m")).alias("month"),
                              "log_return", "month_price", "first_listed")
-        sig = lagged_trend("asset_id", "m", "log_return", self.p.long_window, self.p.short_window)
+        sig = lagged_trend(asset, "m", "log_return", self.p.long_window, self.p.short_window)
         return panel.withColumn("signal", sig)
 
     def eligibility(self):
@@ -159,7 +166,7 @@ class NotebookBacktest:
         That single write in the checkpoint folder serves the portfolio join,
         the calendar and the exact ranking of the eligible set.
         """
-        return place_and_rank(self.signal_panel, "month", sort_key(F.col("signal")), "asset_id",
+        return place_and_rank(self.signal_panel, [*self.within, "month"], sort_key(F.col("signal")), "asset_id",
                               self.eligibility(), self.p.rank_partitions, "monthly_panel")
 
     @property
@@ -170,7 +177,7 @@ class NotebookBacktest:
     @cached_property
     def calendar(self) -> DataFrame:
         """Every month from the first to the last month with data (the panel spans exactly that)."""
-        return calendar(self.panel, "m", 1).withColumn("month", month_end_from_index(F.col("m")))
+        return calendar(self.panel, "m", 1, within=self.within).withColumn("month", month_end_from_index(F.col("m")))
 
     @property
     def signal(self) -> DataFrame:
@@ -184,18 +191,20 @@ class NotebookBacktest:
     def weights(self, bands: Sequence | None = None) -> DataFrame:
         """Band weights per formation month: lo, hi, month, asset_id, weight, n_eligible."""
         members = band_members(self.eligible, bands or self.p.bands, widen=True)
-        return members.select("lo", "hi", "month", "asset_id", "weight", F.col("n").alias("n_eligible"))
+        return members.select(*self.within, "lo", "hi", "month", "asset_id", "weight", F.col("n").alias("n_eligible"))
 
     def held(self, weights: DataFrame) -> DataFrame:
-        return hold_next_formation(weights, self.eligible.select("month"), "month")
+        return hold_next_formation(weights, self.eligible, "month", self.within)
 
     def performance(self, weights: DataFrame | None = None, bands: Sequence | None = None) -> DataFrame:
         bands = bands or self.p.bands
         held = self.held(weights if weights is not None else self.weights(bands))
-        per_band = simple_return_by_band(held, self.panel, "asset_id", "month", penalty=self.p.missing_return_penalty)
-        grid = band_grid(self.calendar, "month", bands)
-        perf = on_grid(per_band, grid, "month", ["portfolio_simple_return", "num_holdings", "num_penalties"])
-        return finish_simple(perf, "month", floor=self.p.loss_floor)
+        per_band = simple_return_by_band(held, self.panel, "asset_id", "month", self.p.missing_return_penalty,
+                                         self.within)
+        grid = band_grid(self.calendar, "month", bands, self.within)
+        perf = on_grid(per_band, grid, "month", ["portfolio_simple_return", "num_holdings", "num_penalties"],
+                       self.within)
+        return finish_simple(perf, "month", self.p.loss_floor, self.within)
 
     def long_short_weights(self, long_band, short_band, long_weight: float = 1.0,
                            short_weight: float = -1.0) -> DataFrame:

@@ -85,20 +85,13 @@ def decile_sweep_multi_start(spark: SparkSession, landed_dir: str,
                              starts: Sequence[str] = ("1970-01-01", "2000-01-01", "2015-01-01")) -> DataFrame:
     """The decile sweep from several research starts, each computed independently, tagged by start.
 
-    The daily file is read and aggregated to months once for all starts
-    (written to the checkpoint folder); each start then builds its own
-    calendar, listing dates, signals and ranks from its slice.
+    The start is one more key of a single backtest. Calendars, listing dates,
+    signals and ranks are each start's own, while the daily file is read once
+    and one panel is written for any number of starts.
     """
     daily = load_adjusted_daily(spark, landed_dir)
-    monthly = lineage_cut(monthly_by_start(daily, starts), "monthly_by_start")
-    out = None
-    for start in starts:
-        mine = monthly.where(F.col("time_start") == F.lit(start).cast("date")).drop("time_start")
-        bt = NotebookBacktest(daily, NotebookParams(time_start=start), monthly=mine)
-        perf = bt.performance().select(*PERFORMANCE_COLUMNS)
-        perf = perf.select(F.lit(start).cast("date").alias("time_start"), *PERFORMANCE_COLUMNS)
-        out = perf if out is None else out.unionByName(perf)
-    return out
+    bt = NotebookBacktest(daily, monthly=monthly_by_start(daily, dict.fromkeys(starts)), within=["time_start"])
+    return bt.performance().select("time_start", *PERFORMANCE_COLUMNS)
 
 
 def static_universe_band_sweep(spark: SparkSession, landed_dir: str, listed_before: str = "2019-02-01",

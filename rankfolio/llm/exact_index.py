@@ -4,13 +4,15 @@ Texts are equal when they match byte for byte after lower-casing A to Z. The
 index holds one entry per document: the 64-bit hash of its text, its id and
 its digest, never the text. A directory maps the leading bits of a hash to a
 bucket; where a bucket would hold more than its capacity, the directory
-doubles and the bucket splits, so bucket files stay of even size whatever the
-hashes. Each owner task works through a range of buckets. Hashes with a single
-entry are settled there. Entries chained under one hash are compared by their
-bytes: only those texts are read again.
+doubles and the bucket splits, so buckets stay of even size whatever the
+hashes. Only texts whose hash has several entries are read again and compared
+by their bytes. Each bucket has one owner task. It gets the bucket's entries
+and the compared texts of its key range, and follows the chains under each
+hash to tell every entry which document stays.
 
 Everything is DataFrame code. Copies are counted on the map side before any
-shuffle, so one text that fills a third of the table is a few rows a task.
+shuffle, and entries of very common texts are settled where they lie, so one
+text that fills a third of the table burdens no task.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfolio.scratch import Scratch
 
-BUCKET_ENTRIES = 1_000_000
-MAX_DEPTH = 20
+#: Hashes a bucket holds before it splits: the least, and more once that would make over ``MOST_BUCKETS``.
+BUCKET_HASHES, MOST_BUCKETS = 1000, 2**15
+MAX_DEPTH = 18
+#: A text with more than this share of all rows is common. Fewer than 10,000 texts can be.
+COMMON_SHARE = 1 / 10_000
 
 _BLOOM = "spark.sql.optimizer.runtime.bloomFilter."
 #: A filter of 4 MB for any number of keys. Past 4 million keys it lets more texts through, and the join still decides.
@@ -46,19 +51,19 @@ def normalised(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def directory_bits(entries: int, capacity: int) -> int:
-    """Leading hash bits the directory looks at: enough for even buckets, and four more for uneven ones."""
-    return min(MAX_DEPTH, max(0, (entries // capacity).bit_length()) + 4)
+def directory_bits(hashes: int, capacity: int) -> int:
+    """Leading hash bits the directory looks at: enough for even buckets, and two more for uneven ones."""
+    return min(MAX_DEPTH, (hashes // capacity).bit_length() + 2)
 
 
-def plan_directory(entries: DataFrame, bits: int, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def plan_directory(hashes: DataFrame, bits: int, capacity: int) -> DataFrame:
     """The directory of an extendible hash: ``slot`` (leading hash bits) to ``bucket`` and its ``depth``.
 
-    A bucket covers all slots that share its first ``depth`` bits. It splits
-    while it holds more than ``capacity`` distinct hashes, to ``bits`` at most.
+    ``hashes`` has each ``key`` once. A bucket covers all slots that share its
+    first ``depth`` bits. It splits while it holds more than ``capacity``
+    hashes, to ``bits`` at most.
     """
-    slots = (entries.select("key").distinct().groupBy(_slot("key", bits).alias("slot"))
-             .agg(F.count("*").alias("n")))
+    slots = hashes.groupBy(_slot("key", bits).alias("slot")).agg(F.count("*").alias("n"))
     first = F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)")
     levels = (slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
               .withColumn("prefix", first))
@@ -86,7 +91,7 @@ def _prefiltered_joins(spark: SparkSession) -> Iterator[None]:
 
 
 def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = BUCKET_ENTRIES, hash_text: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+                   capacity: int | None = None, hash_text: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """For every row, which document of its group of equal texts stays: the one with the largest id.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per
@@ -100,20 +105,31 @@ def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = texts.select("id", "body", hash_text(F.col("body")).cast("long").alias("key"))
 
     entries = scratch.write(keyed.select("id", "key", F.sha2("body", 256).alias("digest")), "entries")
-    bits = directory_bits(entries.count(), capacity)
-    directory = plan_directory(entries, bits, capacity)
-    index = scratch.write(
-        entries.withColumn("slot", _slot("key", bits)).join(directory.select("slot", "bucket"), "slot").drop("slot")
-        .groupBy("bucket", "key").agg(F.count("*").alias("n")).repartitionByRange("bucket", "key"), "index")
-    chained = index.where("n > 1").select("key")
-
-    groups = (keyed.join(chained, "key", "left_semi").groupBy("key", "body")
-              .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"))
+    hashes = scratch.write(entries.groupBy("key").agg(F.count("*").alias("n")), "hashes")
+    held = hashes.count()
+    capacity = capacity or max(BUCKET_HASHES, held // MOST_BUCKETS)
+    bits = directory_bits(held, capacity)
+    directory = scratch.write(plan_directory(hashes, bits, capacity).select("slot", "bucket"), "directory")
+
+    compared = (keyed.join(hashes.where("n > 1").select("key"), "key", "left_semi").groupBy("key", "body")
+                .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+                .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"))
     with _prefiltered_joins(docs.sparkSession):
-        groups = scratch.write(groups, "groups")
+        compared = scratch.write(compared, "compared")
+    is_common = F.col("group_size") > entries.count() * COMMON_SHARE
+    common = F.broadcast(compared.where(is_common))
+
+    def with_owner(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", _slot("key", bits)).join(F.broadcast(directory), "slot").drop("slot")
+
+    chain = Window.partitionBy("bucket", "key", "digest")
+    owned = (entries.join(common, ["key", "digest"], "left_anti").withColumn("entry", F.lit(True))
+             .unionByName(compared.where(~is_common).withColumn("entry", F.lit(False)), allowMissingColumns=True))
+    owned = (with_owner(owned).repartition("bucket")
+             .withColumns({c: F.max(c).over(chain) for c in ("keep_id", "group_size")}).where("entry"))
+    found = ["id", "digest", "keep_id", "group_size"]
+    settled = owned.select(found).unionByName(entries.join(common, ["key", "digest"]).select(found))
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return (entries.join(groups, ["key", "digest"], "left")
-            .select(F.col("id").alias("doc_id"), keep.alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256")))
+    return settled.select(F.col("id").alias("doc_id"), keep.alias("keep_id"),
+                          F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                          F.col("id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))

@@ -31,6 +31,8 @@ BUCKET_HASHES, MOST_BUCKETS = 1000, 2**15
 MAX_DEPTH = 18
 #: A text with more than this share of all rows is common. Fewer than 10,000 texts can be.
 COMMON_SHARE = 1 / 10_000
+#: Tasks that compare the copies of a common text before they are put together.
+COMMON_TASKS = 64
 
 _BLOOM = "spark.sql.optimizer.runtime.bloomFilter."
 #: A filter of 4 MB for any number of keys. Past 4 million keys it lets more texts through, and the join still decides.
@@ -111,12 +113,20 @@ def keep_last_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bits = directory_bits(held, capacity)
     directory = scratch.write(plan_directory(hashes, bits, capacity).select("slot", "bucket"), "directory")
 
-    compared = (keyed.join(hashes.where("n > 1").select("key"), "key", "left_semi").groupBy("key", "body")
+    many = entries.count() * COMMON_SHARE
+    parts = F.when(F.col("n") > many, COMMON_TASKS).otherwise(1)
+    chained = scratch.write(hashes.where("n > 1").select(
+        "key", "n", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")), "chained")
+    spread = F.broadcast(hashes.where(F.col("n") > many).select("key", F.lit(COMMON_TASKS).alias("parts")))
+    dealt = keyed.join(spread, "key", "left").withColumn(
+        "part", F.pmod(F.hash("id"), F.coalesce("parts", F.lit(1))))
+    compared = (dealt.join(chained.where("n > 1").select("key", "part"), ["key", "part"], "left_semi")
+                .groupBy("key", "body")
                 .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
                 .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"))
     with _prefiltered_joins(docs.sparkSession):
         compared = scratch.write(compared, "compared")
-    is_common = F.col("group_size") > entries.count() * COMMON_SHARE
+    is_common = F.col("group_size") > many
     common = F.broadcast(compared.where(is_common))
 
     def with_owner(rows: DataFrame) -> DataFrame:

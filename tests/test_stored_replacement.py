@@ -4,6 +4,7 @@ import datetime as dt
 
 from rankfolio.operators.metrics import holding_period_statistics
 from rankfolio.plans import reference_data
+from rankfolio.snapshots import StoredTable
 from rankfolio.sources.symbols import backfill_worklist
 
 
@@ -29,6 +30,30 @@ def test_an_empty_range_empties_the_stored_range_only(spark, scratch):
     assert load(full, "2021-01-01", "2022-01-01") == [("007", day(2021, 1, 4))]
 
 
+def test_benchmark_jobs_that_run_at_the_same_time_all_store_their_rows(spark, scratch, monkeypatch):
+    day = dt.date
+    _landed(spark, scratch, [(day(2020, 1, 2), "007", 0.1)])
+    bars = [("ZMK", dt.datetime(2020, 1, d), 10.0 * d, 10.0 * d) for d in (2, 3)]
+    spark.createDataFrame(bars, "ticker string, date timestamp, close double, adj_close double").write.parquet(
+        f"{scratch}/fund_bars.parquet")
+    store, write = f"{scratch}/store", StoredTable._write
+    others = [lambda: reference_data.benchmark_returns_table(spark, scratch, store),
+              lambda: reference_data.benchmark_from_index(spark, scratch, store, index_code="007", benchmark_name="b")]
+
+    def overtaken(table, *args):
+        folders = write(table, *args)
+        if others:
+            others.pop()()
+        return folders
+
+    monkeypatch.setattr(StoredTable, "_write", overtaken)
+    got = sorted((r.date, r.simple_return) for r in reference_data.benchmark_from_prices(spark, scratch, store).collect())
+    assert got == [(day(2020, 1, 2), None), (day(2020, 1, 3), 0.5)]
+    assert not others
+    names = {r.benchmark_name for r in StoredTable(spark, f"{store}/benchmark_returns").read().collect()}
+    assert names == {"007", "ZMK", "b"}
+
+
 def test_a_band_of_nulls_keeps_its_row(spark):
     perf = spark.createDataFrame([("a", None), ("b", 0.1), ("b", 0.3)], "band string, portfolio_log_return double")
     got = {r.band: r.mean_log_return for r in holding_period_statistics(perf, ["band"]).collect()}

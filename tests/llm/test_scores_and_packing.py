@@ -151,3 +151,16 @@ def test_documents_come_back_from_their_pieces(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     got = {r.doc_id: r.text_sha256 for r in queries.piece_segmentations(spark, scratch).collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_five_different_segmentations_of_every_document(spark, scratch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no vocabulary files")
+    texts = ["banana", "aaaaaaaaa", "=======", "abababab"]
+    docs = spark.createDataFrame([(i, t, None, "h") for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    known = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for r in queries.piece_segmentations(spark, scratch).collect():
+        found = [r.pieces, *[o.words[0].pieces for o in r.others]]
+        assert len(set(map(tuple, found))) == len(found) == 5
+        assert {b"".join(known.pieces[i] for i in f) for f in found} == {(" " + texts[r.doc_id]).encode()}

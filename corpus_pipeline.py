@@ -22,6 +22,8 @@ from rankfolio.llm.substring_suffix import remove_repeated_strings
 from rankfolio.scratch import Scratch, released_after
 
 
+#: A passage of fifty words has about 300 bytes, one of short words 250. It must not be shorter than the strings sought.
+REPEATED_BYTES = 250
 #: Verdicts go back to documents by this number, since document ids may be missing or repeat.
 ROW = "row_in_stage"
 
@@ -75,7 +77,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFr
 def repeated_strings(spark: SparkSession, docs: DataFrame, landed_dir: str) -> DataFrame:
     """Documents without the long strings that occur more than once; a document with no word left goes."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeated_strings(docs, with_text=True, carried=others).withColumnRenamed("kept_text", "text")
+    cut = remove_repeated_strings(docs, REPEATED_BYTES, with_text=True, carried=others).withColumnRenamed("kept_text", "text")
     return (cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))
 

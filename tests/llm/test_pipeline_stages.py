@@ -46,6 +46,17 @@ def test_only_rejected_rows_go(spark, scratch, name, rows, want, from_files):
     assert stage(spark, name, rows, scratch if from_files else None) == sorted(want, key=str)
 
 
+def test_a_passage_of_fifty_words_that_two_documents_share_is_cut(spark):
+    # made-up words of three to six letters
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefghij"), n)) for n in rng.integers(3, 7, 51)]
+    shared = " ".join(words)
+    assert len(shared) < 300
+    rows = [(i, f"{TEXTS[i]}{i} {shared} {i}{TEXTS[i + 2]}") for i in (0, 1)]
+    want = [(i, f"{TEXTS[i]}{i}{i}{TEXTS[i + 2]}") for i in (0, 1)]
+    assert stage(spark, "repeated strings", [*rows, (4, TEXTS[4])], None) == [*want, (4, TEXTS[4])]
+
+
 def test_repeated_rows_reach_the_packed_sequences(spark, scratch):
     rows = [(1, TEXTS[0]), (1, TEXTS[0]), (2, TEXTS[1]), (None, TEXTS[2])]
     spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], DOCS).write.parquet(f"{scratch}/documents.parquet")
